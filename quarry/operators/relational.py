@@ -92,3 +92,30 @@ def month_spine(spark, start: str, end: str) -> DataFrame:
             F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"), F.expr("INTERVAL 1 MONTH"))
         ).alias("month")
     )
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """1..n over the whole table by a total order, without funnelling rows into one task.
+
+    Rows are range-partitioned on the order, so each partition holds one
+    contiguous slice; the slice is checkpointed to pin its boundaries, each
+    partition is numbered locally, and a small per-partition count table
+    gives every partition its offset.
+    """
+    spark = df.sparkSession
+    from quarry.session import shared_root
+
+    shared_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_slice",
+        (F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+    ).fillna({"_off": 0})
+    local = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
+    return (
+        sliced.join(F.broadcast(offsets), "_slice")
+        .withColumn(name, (F.col("_off") + local).cast("int"))
+        .drop("_slice", "_off")
+    )

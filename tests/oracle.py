@@ -32,7 +32,7 @@ def duck(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -70,7 +70,15 @@ def assert_same(spark_df, sql: str, folder: str, key: list[str], rtol: float = 1
     cols = list(got.columns)
 
     def sort_key(r):
-        return tuple((x is None, str(x)) for x in r)
+        out = []
+        for x in r:
+            if x is None:
+                out.append((1, 0, 0.0, ""))
+            elif isinstance(x, (int, float)) and not isinstance(x, bool):
+                out.append((0, 0, float(x), ""))
+            else:
+                out.append((0, 1, 0.0, str(x)))
+        return tuple(out)
 
     idx = [cols.index(k) for k in key]
     g = sorted(rows(got, cols), key=lambda r: sort_key([r[i] for i in idx]))
