@@ -94,28 +94,36 @@ def month_spine(spark, start: str, end: str) -> DataFrame:
     )
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
-    """1..n over the whole table by a total order, without funnelling rows into one task.
+def global_rank(
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str = "rank",
+    keys: Sequence[str] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """1..n by a total order, over the whole table or within ``keys``, without one-task windows.
 
-    Rows are range-partitioned on the order, so each partition holds one
-    contiguous slice; the slice is checkpointed to pin its boundaries, each
-    partition is numbered locally, and a small per-partition count table
-    gives every partition its offset.
+    Rows are range-partitioned on (keys, order), so each partition holds one
+    contiguous slice of every group it touches; the slices are checkpointed to
+    pin their boundaries, each (slice, group) is numbered locally, and a small
+    count table per (group, slice) gives every slice its offset. A group far
+    larger than the rest is spread over many slices instead of one task.
     """
-    spark = df.sparkSession
     from quarry.session import shared_root
 
+    spark = df.sparkSession
     shared_root(spark)
+    keys = list(keys)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
-    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_slice",
-        (F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna({"_off": 0})
-    local = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    return (
-        sliced.join(F.broadcast(offsets), "_slice")
-        .withColumn(name, (F.col("_off") + local).cast("int"))
-        .drop("_slice", "_off")
+    sliced = (
+        df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint()
     )
+    sizes = sliced.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    on = [sliced["_slice"] == offsets["_slice"]] + [sliced[k].eqNullSafe(offsets[k]) for k in keys]
+    joined = sliced.join(offsets, on).select(sliced["*"], offsets["_off"])
+    return joined.withColumn(name, (F.col("_off") + local).cast("int")).drop("_slice", "_off")
