@@ -127,3 +127,41 @@ def global_rank(
     on = [sliced["_slice"] == offsets["_slice"]] + [sliced[k].eqNullSafe(offsets[k]) for k in keys]
     joined = sliced.join(offsets, on).select(sliced["*"], offsets["_off"])
     return joined.withColumn(name, (F.col("_off") + local).cast("int")).drop("_slice", "_off")
+
+
+def prefix_sums(
+    df: DataFrame,
+    order: Sequence[Column],
+    value: str,
+    name: str,
+    keys: Sequence[str] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Sum of ``value`` over the rows strictly before each row (by a total ``order``) within ``keys``.
+
+    Distributed like :func:`global_rank`: range slices, per-slice totals, and
+    offsets from a small table, so a large group never lands in one task.
+    """
+    from quarry.session import shared_root
+
+    spark = df.sparkSession
+    shared_root(spark)
+    keys = list(keys)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (
+        df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint()
+    )
+    totals = sliced.groupBy(*keys, "_slice").agg(F.sum(value).alias("_t"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_slice", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    local = F.coalesce(
+        F.sum(value).over(
+            Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        F.lit(0),
+    )
+    on = [sliced["_slice"] == offsets["_slice"]] + [sliced[k].eqNullSafe(offsets[k]) for k in keys]
+    joined = sliced.join(offsets, on).select(sliced["*"], offsets["_off"])
+    return joined.withColumn(name, F.col("_off") + local).drop("_slice", "_off")
