@@ -117,42 +117,28 @@ def _block_pairs(
     return q.groupBy("_qb", "_cb"), c.groupBy("_qb", "_cb")
 
 
-def knn_join(
-    queries: DataFrame,
-    corpus: DataFrame,
-    k: int,
-    id_col: str = "id",
-    vec_col: str = "vec",
-    codes_col: str | None = None,
-    code_penalty: float = 2.0,
-    exclude_col: str | None = None,
-    payload: Sequence[str] = (),
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-) -> DataFrame:
-    """The ``k`` nearest corpus rows of every query row, exactly.
-
-    Returns ``(query_id, rank, neighbor_id, distance, *payload)``, where
-    payload columns are taken from the neighbour. With ``exclude_col``, pairs
-    whose values of that column are equal are skipped (cross-validation folds).
-    Inputs should be materialised, as their row counts size the blocks.
-    """
+def _knn_schema(queries: DataFrame, corpus: DataFrame, id_col: str, payload: Sequence[str]) -> T.StructType:
     id_type = queries.schema[id_col].dataType
-    width = len(queries.select(vec_col).first()[0]) if not queries.isEmpty() else 0
-    code_width = 0
-    if codes_col is not None and not queries.isEmpty():
-        code_width = len(queries.select(codes_col).first()[0])
-    cols = [id_col, vec_col] + ([codes_col] if codes_col else []) + ([exclude_col] if exclude_col else [])
-    qg, cg = _block_pairs(queries, corpus, id_col, cols, list(payload), block_rows)
-    payload_fields = [corpus.schema[p] for p in payload]
-    schema = T.StructType(
+    return T.StructType(
         [
             T.StructField("query_id", id_type),
             T.StructField("neighbor_id", id_type),
             T.StructField("distance", T.DoubleType()),
             T.StructField("_qd", T.DoubleType()),
-            *[T.StructField(f.name, f.dataType) for f in payload_fields],
+            *[T.StructField(p, corpus.schema[p].dataType) for p in payload],
         ]
     )
+
+
+def _widths(queries: DataFrame, vec_col: str, codes_col: str | None) -> tuple[int, int]:
+    first = queries.select(vec_col, *([codes_col] if codes_col else [])).first()
+    if first is None:
+        return 0, 0
+    return len(first[0]), (len(first[1]) if codes_col else 0)
+
+
+def _local_top_k(schema, k, id_col, vec_col, codes_col, code_penalty, exclude_col, payload, width, code_width):
+    """The per-task search: local top ``k`` of each query row against one corpus block."""
     names = [f.name for f in schema.fields]
 
     def local_top_k(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
@@ -183,7 +169,10 @@ def knn_join(
             out[p] = cdf[p].to_numpy()[cols_]
         return pd.DataFrame(out)
 
-    partial = qg.cogroup(cg).applyInPandas(local_top_k, schema)
+    return local_top_k
+
+
+def _merge_top_k(partial: DataFrame, k: int, payload: Sequence[str]) -> DataFrame:
     w = Window.partitionBy("query_id").orderBy("_qd", "neighbor_id")
     return (
         partial.withColumn("rank", F.row_number().over(w))
@@ -192,6 +181,60 @@ def knn_join(
     )
 
 
+def knn_join(
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int,
+    id_col: str = "id",
+    vec_col: str = "vec",
+    codes_col: str | None = None,
+    code_penalty: float = 2.0,
+    exclude_col: str | None = None,
+    payload: Sequence[str] = (),
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """The ``k`` nearest corpus rows of every query row, exactly.
+
+    Returns ``(query_id, rank, neighbor_id, distance, *payload)``, where
+    payload columns are taken from the neighbour. With ``exclude_col``, pairs
+    whose values of that column are equal are skipped (cross-validation folds).
+    Inputs should be materialised, as their row counts size the blocks.
+    """
+    width, code_width = _widths(queries, vec_col, codes_col)
+    cols = [id_col, vec_col] + ([codes_col] if codes_col else []) + ([exclude_col] if exclude_col else [])
+    qg, cg = _block_pairs(queries, corpus, id_col, cols, list(payload), block_rows)
+    schema = _knn_schema(queries, corpus, id_col, payload)
+    local_top_k = _local_top_k(schema, k, id_col, vec_col, codes_col, code_penalty, exclude_col, payload, width, code_width)
+    partial = qg.cogroup(cg).applyInPandas(local_top_k, schema)
+    return _merge_top_k(partial, k, payload)
+
+
+def knn_within(
+    queries: DataFrame,
+    corpus: DataFrame,
+    group_col: str,
+    k: int,
+    id_col: str = "id",
+    vec_col: str = "vec",
+    codes_col: str | None = None,
+    code_penalty: float = 2.0,
+    payload: Sequence[str] = (),
+) -> DataFrame:
+    """The ``k`` nearest corpus rows of each query among those sharing its ``group_col`` value.
+
+    Each group is one task, so groups must be bounded by the caller (the
+    approximate search uses slices of a fixed row count).
+    """
+    ship_library(queries.sparkSession)
+    width, code_width = _widths(queries, vec_col, codes_col)
+    cols = [id_col, vec_col] + ([codes_col] if codes_col else [])
+    schema = _knn_schema(queries, corpus, id_col, payload)
+    fn = _local_top_k(schema, k, id_col, vec_col, codes_col, code_penalty, None, payload, width, code_width)
+    q = queries.select(group_col, *[F.col(c).alias(c) for c in cols]).groupBy(group_col)
+    c = corpus.select(group_col, *[F.col(x).alias(x) for x in [*cols, *payload]]).groupBy(group_col)
+    return _merge_top_k(q.cogroup(c).applyInPandas(fn, schema), k, payload)
+
+
 def distance_sums_by_group(
     points: DataFrame,
     k_groups_col: str,

@@ -143,10 +143,13 @@ def _levels(space: DataFrame) -> list[list[int]]:
 
 def one_hot_blocks(code_cols, levels: list[list[int]]):
     """One-hot entries per category in ascending level order, as array expressions."""
+    def indicator(code):
+        return lambda x: F.when(x == code, 1.0).otherwise(0.0)
+
     blocks = []
     for code, values in zip(code_cols, levels):
         lit_levels = F.array(*[F.lit(v).cast("bigint") for v in values])
-        blocks.append(F.transform(lit_levels, lambda x, c=code: F.when(x == c, 1.0).otherwise(0.0)))
+        blocks.append(F.transform(lit_levels, indicator(code)))
     return blocks
 
 
