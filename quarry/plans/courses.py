@@ -313,8 +313,12 @@ def module_status_counts(hw: DataFrame) -> DataFrame:
     )
 
 
-def module_conversion(hw: DataFrame) -> DataFrame:
-    counts = module_status_counts(hw)
+def conversion_from_counts(counts: DataFrame) -> DataFrame:
+    """Reached a module's first homework over done on the row just before it, in percent.
+
+    Rows of a course are ordered by (module, lesson, first before last); the
+    course's first row is 100 and a zero denominator gives NULL.
+    """
     order = Window.partitionBy("course_id").orderBy(
         "module_number", "lesson_number", F.when(F.col("pos") == "first", 0).otherwise(1)
     )
@@ -328,7 +332,11 @@ def module_conversion(hw: DataFrame) -> DataFrame:
         .when(F.col("prev_done") == 0, F.lit(None).cast("double"))
         .otherwise(percent_ratio(reached, F.col("prev_done")))
     )
-    conv = firsts.select("course_id", "module_number", conversion.alias("conversion"))
+    return firsts.select("course_id", "module_number", conversion.alias("conversion"))
+
+
+def module_conversion(hw: DataFrame) -> DataFrame:
+    conv = conversion_from_counts(module_status_counts(hw))
     medians = conv.groupBy("course_id").agg(F.median("conversion").alias("course_median"))
     return (
         conv.join(_module_titles(hw), ["course_id", "module_number"], "left")
