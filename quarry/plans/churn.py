@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import profiling
-from quarry.operators.metrics import binary_metrics
+from quarry.operators.logistic_grid import fit_logistic_grid, held_out_scores, log_grid
+from quarry.operators.metrics import binary_metrics, roc_auc
 from quarry.operators.neighbors import knn_join
 from quarry.operators.relational import global_rank, union_all
 from quarry.session import write_version
@@ -264,6 +265,25 @@ def knn_grid_search(folded: DataFrame, max_k: int = 34) -> DataFrame:
     )
 
 
+def logistic_cv(folded: DataFrame, cs: list[float] | None = None, folds: int = FOLDS) -> DataFrame:
+    """Five-fold cross-validated ROC AUC of L2 logistic regression for every C of the grid.
+
+    All (C, fold) models are fitted together (see ``fit_logistic_grid``);
+    each fold's rows are scored by its models and the AUCs are exact.
+    """
+    cs = cs or log_grid(-3.0, 1.0, 500)
+    points = folded.select("features", "label", "fold").persist()
+    weights = fit_logistic_grid(points, cs, folds)
+    scores = held_out_scores(points, weights)
+    auc = roc_auc(scores, keys=["c", "fold"])
+    cv = auc.groupBy("c").agg(F.avg("roc_auc").alias("cv_auc"))
+    grid = folded.sparkSession.createDataFrame([(i, float(c)) for i, c in enumerate(cs)], "c int, value double")
+    best = Window.orderBy(F.col("cv_auc").desc_nulls_last(), F.col("value"))
+    return grid.join(cv, "c").select(
+        F.col("value").alias("c"), "cv_auc", (F.row_number().over(best) == 1).alias("chosen")
+    )
+
+
 # ---------------------------------------------------------------- MLlib classifiers
 
 
@@ -467,6 +487,12 @@ def knn_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return knn_grid_search(folded, 34)
 
 
+def logistic_cv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = _features(spark, data_dir)
+    folds = stratified_folds(features).select("customerID", "fold")
+    return logistic_cv(features.join(folds, "customerID"))
+
+
 def decision_tree_churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = split_features(_features(spark, data_dir))
     return _scored(decision_tree_model(train), test)
