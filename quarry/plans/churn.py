@@ -493,6 +493,41 @@ def logistic_cv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic_cv(features.join(folds, "customerID"))
 
 
+def churn_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn study end to end: clean, profile, encode, split, fit, tune and compare.
+
+    Writes the clean table and its profiles, fits the six base classifiers,
+    tunes the neighbour count (``knn_grid_search``) and the logistic C
+    (``logistic_cv``), and returns test-set metrics per (model, stage) with
+    the setting used.
+    """
+    clean, repairs = churn_data_prep(load_table(spark, data_dir, "telecom_users"))
+    clean = write_version(clean, "telecom_users_clean")
+    write_version(repairs, "telecom_charge_repairs")
+    write_version(profiling.describe_numeric(clean, DESCRIBED_NUMERIC), "telecom_numeric_profile")
+    write_version(churn_rate_spread(churn_rate_by_level(clean)), "telecom_churn_rate_spread")
+    features = churn_features(clean).persist()
+    train, test = split_features(features)
+    folded = train.join(stratified_folds(features).select("customerID", "fold"), "customerID").persist()
+    best_k = knn_grid_search(folded, 34).filter("chosen").first()["k"]
+    best_c = logistic_cv(folded).filter("chosen").first()["c"]
+    runs = {("knn", "tuned", f"k={best_k}"): knn_scores(train, test, int(best_k)),
+            ("logistic", "tuned", f"C={best_c:.6g}"): _scored(logistic_model(train, c=float(best_c)), test)}
+    base_settings = {"knn": "k=5", "decision_tree": "max_depth=10", "random_forest": "trees=100",
+                     "linear_svm": "C=0.025", "logistic": "C=1", "boosted_trees": "rounds=100"}
+    for name, scores in base_model_scores(train, test).items():
+        runs[(name, "base", base_settings[name])] = scores
+    parts = []
+    for (name, stage, setting), scores in runs.items():
+        scored = write_version(scores, f"churn_scores_{name}_{stage}")
+        parts.append(
+            binary_metrics(scored).select(
+                F.lit(name).alias("model"), F.lit(stage).alias("stage"), F.lit(setting).alias("setting"), "*"
+            )
+        )
+    return write_version(union_all(*parts), "churn_model_comparison")
+
+
 def decision_tree_churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = split_features(_features(spark, data_dir))
     return _scored(decision_tree_model(train), test)
