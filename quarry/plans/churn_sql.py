@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the churn profiling and split queries, over raw ``telecom_users``."""
 
+from quarry.sources.schemas import TABLE_SCHEMAS
+
 _PREP = """
 prep AS (
   SELECT DISTINCT customerID, gender, SeniorCitizen, Partner, Dependents, tenure, PhoneService,
@@ -208,3 +210,20 @@ STRATIFIED_FOLDS_SQL = (
     + _POSITIONS
     + "\nSELECT customerID, label::INT AS label, ((p - test_n - 1) % 5)::INT AS fold FROM pos WHERE p > test_n"
 )
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for table, schema in TABLE_SCHEMAS.items():
+        for f in schema.fields:
+            col = f'"{f.name}"'
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+                f"count(*)::BIGINT AS row_count, (count(*) - count({col}))::BIGINT AS null_count, "
+                f"round_even(100.0 * (count(*) - count({col})) / count(*), 0)::INT AS null_pct FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Row count and null counts of every column of every input table.
+TABLE_NULL_PROFILE_SQL = _null_profile_sql()
