@@ -36,6 +36,7 @@ def test_conflicting_source_key_is_rejected(spark):
 
 
 def test_blank_total_charges_repaired(spark):
+    # A made-up new customer for the test: tenure 3, monthly 20.0, blank total charges.
     row = ["0001-AAAAA", "Male", 0, "No", "No", 3, "Yes", "No", "DSL"] + ["No"] * 6 + [
         "Month-to-month", "No", "Mailed check", 20.0, " ", "No",
     ]
