@@ -12,6 +12,8 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,28 +66,18 @@ _shipped: set[str] = set()
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python workers, as ``--py-files`` would.
 
-    Pandas UDFs refer to helpers of this package by module name, so a worker
-    must be able to import it. A cluster that installs the package on every
-    executor needs nothing; otherwise one zip of the package is written under
-    the shared root and added to the context once per application.
+    Python functions refer to helpers of this package by module name, so a
+    worker must be able to import it. One zip of the package is written to a
+    temporary folder of the driver, and ``addPyFile`` serves it to every
+    executor, whatever store the checkpoint directory is in.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _shipped:
+    if sc.applicationId in _shipped:
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_root(spark)}/pyfiles/{app}/quarry.zip"
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(target)
-    _shipped.add(app)
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="run-")) / f"{package.name}.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.write(source, source.relative_to(package.parent))
+    sc.addPyFile(str(target))
+    _shipped.add(sc.applicationId)
