@@ -54,10 +54,10 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Texts:
-    """Texts of one Arrow column laid end to end; a null text is an empty one."""
+    """Texts, or byte strings, of one Arrow column laid end to end; a null one is empty."""
 
     def __init__(self, column: pa.Array):
-        column = column.cast(pa.large_string()).fill_null("")
+        column = column.cast(pa.large_binary()).fill_null(b"")
         _, offsets, data = column.buffers()
         at = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
         whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
