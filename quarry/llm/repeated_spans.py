@@ -70,6 +70,22 @@ def names(texts: Texts, at: np.ndarray, first: np.ndarray, last: np.ndarray, ste
     return {"string": mix(shared ^ salt(block)).view(np.int64), "around": mix(whole ^ salt(low * 128 + high)).view(np.int64)}
 
 
+def _thinned(rows: dict) -> pa.RecordBatch:
+    """The rows, of which those with an equal one earlier in the batch are marked as repeated.
+
+    Marked rows needn't meet the others, so each gets a name of its own: a string
+    that very many documents share then comes from each batch once, not from each document.
+    """
+    order = np.lexsort((rows["place"], rows["doc"]))
+    pairs = mix(rows["string"].view(np.uint64)) ^ rows["around"].view(np.uint64)
+    _, first, which = np.unique(pairs[order], return_index=True, return_inverse=True)
+    first = order[first][which]
+    known = np.zeros(len(order), bool)
+    known[order] = (rows["doc"][order] != rows["doc"][first]) | (rows["place"][order] != rows["place"][first])
+    own = mix(rows["doc"].astype(np.uint64) ^ mix(rows["place"].astype(np.uint64))).view(np.int64)
+    return pa.RecordBatch.from_pydict(rows | {"string": np.where(known, own, rows["string"]), "known": known})
+
+
 def sorted_out(named: DataFrame) -> DataFrame:
     """The rows that aren't unique: ``repeated`` ones as a whole, the others to be split.
 
@@ -78,9 +94,9 @@ def sorted_out(named: DataFrame) -> DataFrame:
     tasks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     same = Window.partitionBy("string", "around").orderBy("doc", "place")
     string = Window.partitionBy("string")
-    ranked = named.repartition(tasks, "string").withColumn("repeated", F.rank().over(same) > 1)
+    ranked = named.repartition(tasks, "string").withColumn("repeated", F.col("known") | (F.rank().over(same) > 1))
     varied = F.min("around").over(string) < F.max("around").over(string)
-    return ranked.withColumn("varied", varied).filter("repeated or varied").drop("string", "around", "varied")
+    return ranked.withColumn("varied", varied).filter("repeated or varied").drop("string", "around", "varied", "known")
 
 
 def _blocks(low: np.ndarray, high: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,7 +114,7 @@ def _split(doc: np.ndarray, place: np.ndarray, contexts: Texts, low: np.ndarray,
     first, last = at - b, at - a
     raw = contexts.bytes.tobytes()
     bytes_of = [raw[x:y] for x, y in zip(first.tolist(), (last + LENGTH).tolist(), strict=True)] if step > 1 else [None] * len(row)
-    return pa.RecordBatch.from_pydict({"doc": doc[row], "place": place[row], "low": a, "high": b, **names(contexts, at, first, last, step), "context": pa.array(bytes_of, pa.binary())})
+    return _thinned({"doc": doc[row], "place": place[row], "low": a, "high": b, **names(contexts, at, first, last, step), "context": pa.array(bytes_of, pa.binary())})
 
 
 ROWS = "doc long, place long, low long, high long"
@@ -113,9 +129,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
             found = anchors(texts)
             at, owner = found["at"], np.searchsorted(texts.offsets, found["at"], "right") - 1
             doc = part["doc"].to_numpy()[owner]
-            yield pa.RecordBatch.from_pydict({"doc": doc, "place": at - texts.offsets[owner], "low": at - found["last"], "high": at - found["first"], **names(texts, **found, step=LENGTH - ANCHOR + 1)})
+            yield _thinned({"doc": doc, "place": at - texts.offsets[owner], "low": at - found["last"], "high": at - found["first"], **names(texts, **found, step=LENGTH - ANCHOR + 1)})
 
-    found = write_version(sorted_out(docs.mapInArrow(anchor_rows, ROWS + ", string long, around long")), "repeated_anchors")
+    found = write_version(sorted_out(docs.mapInArrow(anchor_rows, ROWS + ", string long, around long, known boolean")), "repeated_anchors")
     runs = [found.filter("repeated").select(*ROWS.replace(" long", "").split(", "))]
 
     open_rows = found.filter("not repeated").groupBy(F.col("doc").alias("owner")).agg(F.collect_set(F.struct("place", "low", "high")).alias("anchors"))
@@ -132,7 +148,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
             if doc:
                 yield _split(np.array(doc), np.array(place), Texts(pa.array(context, pa.binary())), np.array(low), np.array(high), STEPS[0])
 
-    columns = ROWS + ", string long, around long, context binary"
+    columns = ROWS + ", string long, around long, context binary, known boolean"
     named = docs.join(open_rows, docs["doc"] == open_rows["owner"]).select("doc", "text", "anchors").mapInArrow(first_split, columns)
     for step in [*STEPS[1:], 0]:
         found = write_version(sorted_out(named), "repeated_blocks")
