@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
@@ -33,6 +33,8 @@ FREQUENT_SHARE = 0.01
 CELL = 256
 #: Points in a leaf of a tree.
 LEAF = 16
+#: Counts as one byte: exact up to 200, then rounded up by 12 % at most, which keeps every bound.
+COUNTS = np.r_[np.arange(201), np.ceil(200 * 1.12 ** np.arange(1, 55)), 1 << 62].astype(np.int64)
 
 
 def shingle_sets(texts: Texts, size: int, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +86,8 @@ def sketches(docs: DataFrame, size: int, percent: int, last: np.ndarray) -> Data
             begin = np.cumsum(n) - n
             sums = [np.r_[np.uint64(0), np.cumsum(mix(hashes ^ np.uint64(salt)), dtype=np.uint64)] for salt in (1, 2)]
             digests = np.stack([s[begin + n] - s[begin] for s in sums], axis=1)
-            counts = np.bincount(owner * GROUPS + (hashes >> np.uint64(58)).astype(np.int64), minlength=part.num_rows * GROUPS).astype("<u4")
+            counts = np.bincount(owner * GROUPS + (hashes >> np.uint64(58)).astype(np.int64), minlength=part.num_rows * GROUPS)
+            counts = np.searchsorted(COUNTS, counts).astype(np.uint8)
             firsts = np.where(n > 0, n + (-percent * n) // 100 + 1, 0)
             chosen = np.arange(len(hashes)) - begin[owner] < firsts[owner]
             fixed = lambda data, width: pa.Array.from_buffers(pa.binary(width), part.num_rows, [None, pa.py_buffer(data.tobytes())]).cast(pa.binary())
@@ -93,7 +96,7 @@ def sketches(docs: DataFrame, size: int, percent: int, last: np.ndarray) -> Data
                     "doc_id": part["doc_id"],
                     "n": n,
                     "digest": fixed(digests, 16),
-                    "counts": fixed(counts, 4 * GROUPS),
+                    "counts": fixed(counts, GROUPS),
                     "meeting": pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(firsts)], pa.int32()), pa.array(hashes[chosen].view(np.int64))),
                 }
             )
@@ -143,7 +146,7 @@ def cell_pairs(cells: pa.RecordBatch, percent: int, best: bool) -> pa.RecordBatc
     """Pairs of different labels that may link, in each cell of sorted rows; with ``best`` only the best pair of each row."""
     column = lambda name: cells[name].to_numpy(zero_copy_only=False)
     doc, sizes, label, strip, low, high = (column(c) for c in ("doc", "n", "label", "strip", "low", "high"))
-    points = np.frombuffer(b"".join(cells["counts"].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
+    points = COUNTS[np.frombuffer(b"".join(cells["counts"].to_pylist()), np.uint8)].reshape(-1, GROUPS)
     same = np.ones(len(doc), bool)
     for name in ("key", "low", "high"):
         values = column(name)
@@ -181,12 +184,20 @@ def cell_pairs(cells: pa.RecordBatch, percent: int, best: bool) -> pa.RecordBatc
     return pa.RecordBatch.from_pydict({"a": np.maximum(doc[i], doc[j]), "b": np.minimum(doc[i], doc[j])})
 
 
+def near_in_size(places: DataFrame, percent: int) -> DataFrame:
+    """``key`` and ``doc`` of the documents that meet another whose set isn't too large or too small to link."""
+    by_size = Window.partitionBy("key").orderBy("n")
+    smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
+    near = (100 * smaller >= percent * F.col("n")) | (100 * F.col("n") >= percent * larger)
+    return places.withColumn("near", near).filter("near").select("key", "doc")
+
+
 def candidate_pairs(points: DataFrame, places: DataFrame, percent: int, best: bool) -> DataFrame:
     """Distinct pairs ``a`` > ``b`` of documents that meet and may link.
 
     ``points`` has ``doc``, ``n``, ``counts`` and ``label``; ``places`` has ``key`` and ``doc``.
     """
-    labelled = places.join(points.select("doc", "label"), "doc")
+    labelled = places.withColumn("label", F.col("doc")) if best else places.join(points.select("doc", "label"), "doc")
     crowds = labelled.groupBy("key").agg(F.count(F.lit(1)).alias("crowd"), F.min("label").alias("least"), F.max("label").alias("most")).filter("least < most")
     strips = F.ceil(F.col("crowd") / CELL)
     cells = (
@@ -246,9 +257,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     classes = table.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc")).filter("doc is not null")
     firsts = table.join(classes.select("doc"), table["doc_id"] == classes["doc"], "left_semi").dropDuplicates(["doc_id", "digest"])
     points = firsts.select(F.col("doc_id").alias("doc"), "n", "counts", F.col("doc_id").alias("label"))
-    places = firsts.select(F.explode("meeting").alias("key"), F.col("doc_id").alias("doc"))
-    shared = places.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    places = write_version(places.join(shared, "key"), "meeting_places")
+    places = write_version(near_in_size(firsts.select(F.explode("meeting").alias("key"), F.col("doc_id").alias("doc"), "n"), percent), "meeting_places")
 
     pairs = write_version(candidate_pairs(points, places, percent, best=True), "candidate_pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
