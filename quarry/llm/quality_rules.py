@@ -7,7 +7,7 @@ consists mostly of them is depleted and rejected.
 
 Copies of one document also repeat lines, but are no boilerplate: one copy must
 survive until duplicates are removed. Documents with a frequent line therefore
-vote with bits of a sketch of their whole text. Copies vote alike, unrelated
+vote with bits of a sketch of the rest of their text. Copies vote alike, unrelated
 documents don't, so a line whose votes agree isn't counted as boilerplate.
 """
 
@@ -66,16 +66,13 @@ def text_statistics(texts: Texts) -> dict[str, np.ndarray]:
 
 
 def line_table(texts: Texts) -> dict[str, np.ndarray]:
-    """Each distinct normalised line of each text: text index, line number, hash, words, and the text's sketch.
+    """Each distinct normalised line of each text: text index, line number, hash, words, and a sketch of the other lines.
 
-    A line is normalised to its words in lower case, so white space doesn't matter.
+    A line is normalised to its words in lower case, so white space doesn't
+    matter. The sketch is the smallest hash of five words that begin elsewhere in the text.
     """
     starts, ends, text = texts.words()
     words = texts.hasher(lower=True)(starts, ends)
-    sketch = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
-    shingles, first = windows(words, text, 5, short=True)
-    np.minimum.at(sketch, text[first], shingles)
-
     begins, stops, line_text = texts.lines()
     a, b = np.searchsorted(starts, begins), np.searchsorted(starts, stops)
     worded = b > a
@@ -84,13 +81,22 @@ def line_table(texts: Texts) -> dict[str, np.ndarray]:
     sums = np.cumsum(np.r_[np.uint64(0), mix(words + place * np.uint64(0x9E3779B97F4A7C15))], dtype=np.uint64)
     hashes = mix(sums[b] - sums[a])
     _, distinct = np.unique(hashes ^ mix(line_text.astype(np.uint64)), return_index=True)
+
+    shingles, first = windows(words, text, 5, short=True)
+    least = np.full(len(a) + 1, np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(least, np.searchsorted(a, first, "right") - 1, shingles)
+    order = np.lexsort((least[:-1], line_text))
+    head = np.searchsorted(line_text, line_text)
+    follows = np.minimum(head + 1, max(0, len(a) - 1))
+    others = np.where(line_text[order[follows]] == line_text, least[order[follows]], least[-1])
+    sketch = np.where(order[head] == np.arange(len(a)), others, least[order[head]])
     number = np.arange(len(a)) - np.searchsorted(line_text, line_text)
     return {
         "text": line_text[distinct],
         "line_no": number[distinct],
         "line": hashes[distinct].view(np.int64),
         "words": (b - a)[distinct],
-        "sketch": mix(sketch)[line_text[distinct]].view(np.int64),
+        "sketch": mix(sketch)[distinct].view(np.int64),
     }
 
 
