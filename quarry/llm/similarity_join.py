@@ -31,6 +31,8 @@ GROUPS = 64
 FREQUENT_SHARE = 0.01
 #: Documents of a meeting place that share a cell with so many others at most.
 CELL = 256
+#: Rounds that link each document to its likeliest partner in another group, before all pairs between groups are searched.
+BEST_ROUNDS = 2
 #: Points in a leaf of a tree.
 LEAF = 16
 #: Counts as one byte: exact up to 200, then rounded up by 12 % at most, which keeps every bound.
@@ -174,14 +176,13 @@ def cell_pairs(cells: pa.RecordBatch, percent: int, best: bool) -> pa.RecordBatc
     i, j, overlap = (np.concatenate(x) for x in zip(*found, strict=True))
     keep = label[i] != label[j]
     i, j, overlap = i[keep], j[keep], overlap[keep]
+    ratio = overlap / (sizes[i] + sizes[j])
     if best:
-        row = np.r_[i, j]
-        ratio = np.tile(overlap / (sizes[i] + sizes[j]), 2)
-        order = np.lexsort((np.arange(len(row)), -ratio, row))
-        _, first = np.unique(row[order], return_index=True)
-        pick = np.unique(order[first] % max(1, len(i)))
-        i, j = i[pick], j[pick]
-    return pa.RecordBatch.from_pydict({"a": np.maximum(doc[i], doc[j]), "b": np.minimum(doc[i], doc[j])})
+        row, other, ratio = np.r_[i, j], np.r_[j, i], np.tile(ratio, 2)
+        order = np.lexsort((doc[other], -ratio, row))
+        order = order[np.unique(row[order], return_index=True)[1]]
+        i, j, ratio = row[order], other[order], ratio[order]
+    return pa.RecordBatch.from_pydict({"a": doc[i], "b": doc[j], "score": ratio.astype(np.float64)})
 
 
 def near_in_size(places: DataFrame, percent: int) -> DataFrame:
@@ -193,11 +194,12 @@ def near_in_size(places: DataFrame, percent: int) -> DataFrame:
 
 
 def candidate_pairs(points: DataFrame, places: DataFrame, percent: int, best: bool) -> DataFrame:
-    """Distinct pairs ``a`` > ``b`` of documents that meet and may link.
+    """Distinct pairs ``a`` > ``b`` of documents that meet, may link, and differ in label.
 
+    With ``best``, these are only each document's pair with the highest bound.
     ``points`` has ``doc``, ``n``, ``counts`` and ``label``; ``places`` has ``key`` and ``doc``.
     """
-    labelled = places.withColumn("label", F.col("doc")) if best else places.join(points.select("doc", "label"), "doc")
+    labelled = places.join(points.select("doc", "label"), "doc")
     crowds = labelled.groupBy("key").agg(F.count(F.lit(1)).alias("crowd"), F.min("label").alias("least"), F.max("label").alias("most")).filter("least < most")
     strips = F.ceil(F.col("crowd") / CELL)
     cells = (
@@ -224,7 +226,10 @@ def candidate_pairs(points: DataFrame, places: DataFrame, percent: int, best: bo
 
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = cells.repartition(tasks, "key", "low", "high").sortWithinPartitions("key", "low", "high", "doc")
-    return spread.mapInArrow(search, "a long, b long").distinct()
+    found = spread.mapInArrow(search, "a long, b long, score double")
+    if best:
+        found = found.groupBy("a").agg(F.max_by("b", F.struct("score", -F.col("b"))).alias("b"))
+    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -271,12 +276,18 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     sets = write_version(rows.join(involved, rows["doc_id"] == involved["doc"], "left_semi").mapInArrow(full, "doc long, shingles binary"), "shingle_sets")
 
-    first = write_version(verified_links(pairs, sets, percent), "similar_pairs")
-    labels = components(first)
-    left = points.join(involved, "doc").join(labels, points["doc"] == labels["node"], "left").select("doc", "n", "counts", F.coalesce("component", "doc").alias("label"))
-    left = write_version(left, "labelled_points")
-    rest = write_version(candidate_pairs(left, places, percent, best=False).join(pairs, ["a", "b"], "left_anti"), "candidate_pairs")
-    links = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(verified_links(rest, sets, percent))
+    links = tested = None
+    left = points.join(involved, "doc")
+    for best in [True] * BEST_ROUNDS + [False]:
+        if links is not None:
+            pairs = write_version(candidate_pairs(left, places, percent, best).join(tested, ["a", "b"], "left_anti"), "candidate_pairs")
+        tested = pairs if tested is None else tested.unionAll(pairs)
+        found = verified_links(pairs, sets, percent)
+        links = write_version(found if links is None else links.unionAll(found), "similar_pairs")
+        if best:
+            labels = components(links)
+            left = points.join(involved, "doc").join(labels, F.col("doc") == F.col("node"), "left").select("doc", "n", "counts", F.coalesce("component", "doc").alias("label"))
+            left = write_version(left, "labelled_points")
     final = components(links)
     named = classes.join(final, classes["doc"] == final["node"], "left").select("digest", F.coalesce("component", "doc").alias("component_id"))
     return table.select("doc_id", F.col("n").alias("n_shingles"), "digest").join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
