@@ -26,7 +26,9 @@ from quarry.llm.components import components
 from quarry.llm.texts import Texts, mix, slices, windows
 from quarry.session import ship_library, write_version
 
-GROUPS = 64
+GROUPS = 256
+#: Shingles in a group of the finer points, which pairs must pass before their sets are read.
+FINE_GROUP = 4
 #: Shingles in this share of all documents come last in the order, so that few documents meet at them.
 FREQUENT_SHARE = 0.01
 #: Documents of a meeting place that share a cell with so many others at most.
@@ -88,7 +90,7 @@ def sketches(docs: DataFrame, size: int, percent: int, last: np.ndarray) -> Data
             begin = np.cumsum(n) - n
             sums = [np.r_[np.uint64(0), np.cumsum(mix(hashes ^ np.uint64(salt)), dtype=np.uint64)] for salt in (1, 2)]
             digests = np.stack([s[begin + n] - s[begin] for s in sums], axis=1)
-            counts = np.bincount(owner * GROUPS + (hashes >> np.uint64(58)).astype(np.int64), minlength=part.num_rows * GROUPS)
+            counts = np.bincount(owner * GROUPS + (hashes >> np.uint64(56)).astype(np.int64), minlength=part.num_rows * GROUPS)
             counts = np.searchsorted(COUNTS, counts).astype(np.uint8)
             firsts = np.where(n > 0, n + (-percent * n) // 100 + 1, 0)
             chosen = np.arange(len(hashes)) - begin[owner] < firsts[owner]
@@ -232,8 +234,32 @@ def candidate_pairs(points: DataFrame, places: DataFrame, percent: int, best: bo
     return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def fine_point(shingles: np.ndarray) -> bytes:
+    """Counts of a set in about a quarter as many groups as it has shingles, a power of two."""
+    bits = max(8, (len(shingles) // FINE_GROUP).bit_length())
+    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.searchsorted(COUNTS, counts).astype(np.uint8).tobytes()
+
+
+def fine_overlap(x: np.ndarray, y: np.ndarray) -> int:
+    """Upper bound of the overlap of two sets by their fine points; the finer one is added up to the other's groups."""
+    x, y = COUNTS[x], COUNTS[y]
+    groups = min(len(x), len(y))
+    return int(np.minimum(x.reshape(groups, -1).sum(axis=1), y.reshape(groups, -1).sum(axis=1)).sum())
+
+
 def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough: shared shingles are at least ``percent`` of all."""
+    """The pairs whose sets are similar enough: shared shingles are at least ``percent`` of all.
+
+    Only pairs that pass the bound of their fine points have their sets compared.
+    """
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = ([np.frombuffer(v.as_buffer(), np.uint8) for v in batch[side]] for side in ("x", "y"))
+            overlap = np.array([fine_overlap(x, y) for x, y in zip(*points, strict=True)], np.int64)
+            near = may_link(overlap, batch["nx"].to_numpy() + batch["ny"].to_numpy(), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,7 +270,10 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left, right = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y"))
+    size = F.col("n_set")
+    left, right = (sets.select(F.col("doc").alias(doc), F.col("fine").alias(point), size.alias("n" + point)) for doc, point in (("a", "x"), ("b", "y")))
+    pairs = write_version(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y", "nx", "ny").mapInArrow(sift, "a long, b long"), "sifted_pairs")
+    left, right = (sets.select(F.col("doc").alias(doc), F.col("shingles").alias(point)) for doc, point in (("a", "x"), ("b", "y")))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
@@ -271,10 +300,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         for part in slices(batches):
             hashes, owner = shingle_sets(Texts(part["text"]), size, np.zeros(0, np.uint64))
             cuts = np.searchsorted(owner, np.arange(part.num_rows + 1))
-            yield pa.RecordBatch.from_pydict({"doc": part["doc_id"], "shingles": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())})
+            own = [hashes[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            columns = {"doc": part["doc_id"], "n_set": np.diff(cuts), "fine": pa.array(map(fine_point, own), pa.binary())}
+            yield pa.RecordBatch.from_pydict(columns | {"shingles": pa.array([x.tobytes() for x in own], pa.binary())})
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = write_version(rows.join(involved, rows["doc_id"] == involved["doc"], "left_semi").mapInArrow(full, "doc long, shingles binary"), "shingle_sets")
+    sets = write_version(rows.join(involved, rows["doc_id"] == involved["doc"], "left_semi").mapInArrow(full, "doc long, n_set long, fine binary, shingles binary"), "shingle_sets")
 
     links = tested = None
     left = points.join(involved, "doc")
