@@ -54,9 +54,10 @@ def elapsed_days(start: Column | str, end: Column | str) -> Column:
 
 
 def epoch_to_local(seconds: Column | str, tz: str) -> Column:
-    """Epoch seconds as wall-clock time in ``tz``, without a zone."""
-    utc = F.timestamp_seconds(col_(seconds))
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc.cast("timestamp_ntz"))
+    """Epoch seconds as wall-clock time in ``tz``, without a zone, whatever the session's zone is."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc = epoch + F.make_dt_interval(secs=col_(seconds).cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def months_spanned(start: Column | str, end: Column | str, month_ends_only: bool = False) -> Column:
@@ -108,8 +109,12 @@ def overlap_at_n(recommended: Column | str, bought: Column | str, n: int) -> Col
 
 
 def equal_width_bin(value: Column | str, lo: Column, hi: Column, bins: int) -> Column:
-    """Bin 1..bins of equal width over [lo, hi], last bin closed; all in bin 1 when lo = hi."""
+    """Bin 1..bins of equal width over [lo, hi], last bin closed; all in bin 1 when lo = hi.
+
+    Bin ``b`` starts at ``lo + (b - 1) * width``; a value equal to that edge is in it, however the division rounds.
+    """
     v = col_(value).cast("double")
     width = (hi - lo) / F.lit(float(bins))
-    raw = F.floor((v - lo) / width).cast("int") + 1
+    near = F.floor((v - lo) / width).cast("int") + 1
+    raw = F.when(v >= lo + near * width, near + 1).when(v < lo + (near - 1) * width, near - 1).otherwise(near)
     return F.when(v.isNull(), None).when(hi == lo, 1).otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))

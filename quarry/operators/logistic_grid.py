@@ -95,8 +95,8 @@ def fit_logistic_grid(
         step = np.linalg.solve(hess + 1e-12 * np.eye(dim), grad[..., None])[..., 0]
         weights = weights - step
         if np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(weights))):
-            break
-    return weights
+            return weights
+    raise RuntimeError(f"the logistic models haven't converged in {max_iter} steps")
 
 
 def held_out_scores(points: DataFrame, weights: np.ndarray) -> DataFrame:

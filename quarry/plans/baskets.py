@@ -176,7 +176,13 @@ def product_neighbors(features: DataFrame, k: int = 10) -> DataFrame:
 
 
 def serve_neighbors(stored: DataFrame, k: int) -> DataFrame:
-    """A shorter list from a stored longer one: its rows with rank <= k, unchanged."""
+    """A shorter list from a stored longer one: its rows with rank <= k, unchanged.
+
+    A stored list that is too short is an error, unless it already names every product.
+    """
+    longest, products = stored.agg(F.max("rank"), F.countDistinct("product_id")).first()
+    if longest is not None and longest < min(k, products):
+        raise ValueError(f"the stored lists hold {longest} neighbours; {k} are asked for")
     return stored.filter(F.col("rank") <= k)
 
 

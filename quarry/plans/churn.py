@@ -374,7 +374,7 @@ def prediction_distribution(test: DataFrame, tenure: DataFrame, scores: dict[str
     series = [base.filter(F.col("label") == 1).select(F.lit("actual").alias("series"), "tenure")]
     for name, s in scores.items():
         series.append(
-            s.filter(F.col("prediction") == 1).join(tenure, "customerID").select(F.lit(name).alias("series"), "tenure")
+            s.filter(F.col("prediction") == 1).join(tenure, "customerID").select(F.lit(f"{name}_churn").alias("series"), "tenure")
         )
     rows = union_all(*series)
     from quarry.functions.expressions import equal_width_bin
@@ -382,7 +382,7 @@ def prediction_distribution(test: DataFrame, tenure: DataFrame, scores: dict[str
     counts = rows.select("series", equal_width_bin("tenure", lo, hi, bins).alias("bin")).groupBy("series", "bin").agg(
         F.count(F.lit(1)).alias("count")
     )
-    names = ["actual", *scores]
+    names = ["actual", *(f"{name}_churn" for name in scores)]
     grid = test.sparkSession.range(1).select(F.explode(F.array(*[F.lit(n) for n in names])).alias("series")).select(
         "series", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
     )
