@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import equal_width_bin
-from quarry.operators.relational import global_rank, union_all
+from quarry.operators.relational import prefix_sums, union_all
+from quarry.session import write_version
 
 
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -39,13 +40,18 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
 def exact_quantiles(df: DataFrame, col: str, fractions: Sequence[float]) -> dict[float, Column]:
     """Linearly interpolated quantiles at position f * (n - 1) of the sorted non-null values.
 
-    The values are ranked with a range-partitioned global rank and only the
-    two ranks around each position are read, so no task holds the column.
+    Equal values are counted first, so a value in most rows costs no task more
+    than another. Sums of the counts then tell which values lie around each position.
     Returns one scalar-subquery column per fraction.
     """
     values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    ranked = global_rank(values, [F.col("v")], "r").persist()
-    n = ranked.count()
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    counts = write_version(prefix_sums(counts, [F.col("v")], "n", "before"), "value_counts")
+    n = counts.agg(F.sum("n")).first()[0] or 0
+
+    def at(position: int) -> Column:
+        return counts.filter(F.lit(position).between(F.col("before"), F.col("before") + F.col("n") - 1)).select(F.first("v")).scalar()
+
     out = {}
     for f in fractions:
         if n == 0:
@@ -54,8 +60,7 @@ def exact_quantiles(df: DataFrame, col: str, fractions: Sequence[float]) -> dict
         pos = f * (n - 1)
         lo, hi = int(pos // 1), int(-(-pos // 1))
         frac = pos - lo
-        a = ranked.filter(F.col("r") == lo + 1).select(F.first("v")).scalar()
-        b = ranked.filter(F.col("r") == hi + 1).select(F.first("v")).scalar()
+        a, b = at(lo), at(hi)
         out[f] = a + (b - a) * F.lit(frac)
     return out
 

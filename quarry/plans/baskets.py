@@ -165,7 +165,7 @@ def product_matrix(features: DataFrame) -> DataFrame:
 
 def product_neighbors(features: DataFrame, k: int = 10) -> DataFrame:
     """Exact ``k`` nearest warm products of every warm product, itself included at distance 0."""
-    space = product_space(features).persist()
+    space = write_version(product_space(features), "product_space")
     nn = knn_join(space, space, k, id_col="product_id", vec_col="vec", codes_col="codes", code_penalty=2.0)
     return nn.select(
         F.col("query_id").alias("product_id"),
@@ -310,7 +310,7 @@ def stored_neighbors(features: DataFrame, mode: str, k: int = 10) -> DataFrame:
 
 
 def product_neighbors_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = product_features(_train(spark, data_dir)).persist()
+    features = product_features(_train(spark, data_dir))
     return stored_neighbors(features, "train")
 
 
@@ -325,8 +325,8 @@ def user_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_from_lines(lines: DataFrame, mode: str, k: int = 10) -> DataFrame:
     """Features, stored neighbours, history and ranking over the given training lines."""
-    lines = lines.persist()
-    features = product_features(lines).persist()
+    lines = write_version(lines, f"{mode}_lines")
+    features = product_features(lines)
     neighbors = stored_neighbors(features, mode, k)
     history = user_top_products(lines, k)
     recs = recommend(history, neighbors, k)
@@ -339,7 +339,7 @@ def next_basket_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommender_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     products, transactions = _inputs(spark, data_dir)
-    prepared = prepare_baskets(products, transactions).persist()
+    prepared = write_prepared(prepare_baskets(products, transactions), "evaluation")
     recs = recommend_from_lines(train_rows(prepared), "train")
     return evaluate_recommendations(recs, test_rows(prepared), 10)
 

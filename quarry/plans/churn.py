@@ -31,7 +31,7 @@ from quarry.operators.neighbors import knn_join
 from quarry.operators.relational import global_rank, union_all
 from quarry.session import write_version
 from quarry.sources.schemas import TABLE_SCHEMAS
-from quarry.sources.tables import load_table
+from quarry.sources.tables import load_table, stored_table
 
 SEED = 17
 NUMERIC_COLUMNS = ["tenure", "MonthlyCharges", "TotalCharges"]
@@ -58,6 +58,10 @@ CUSTOMER_COLUMNS = [
     "MonthlyCharges", "TotalCharges", "Churn",
 ]
 TEST_SHARE = 0.3
+#: Candidate thresholds of a tree split; more than the distinct months of tenure, so each is one.
+TREE_BINS = 128
+#: Partitions of the rows that models are trained on. Sampling in a forest depends on them, whatever the session's settings.
+TRAINING_PARTITIONS = 32
 FOLDS = 5
 
 
@@ -224,7 +228,7 @@ def stratified_folds(features: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 def split_features(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     split = stratified_split(features).select("customerID", "split")
-    tagged = features.join(split, "customerID").persist()
+    tagged = write_version(features.join(split, "customerID"), "churn_split")
     return tagged.filter(F.col("split") == "train").drop("split"), tagged.filter(F.col("split") == "test").drop("split")
 
 
@@ -272,7 +276,7 @@ def logistic_cv(folded: DataFrame, cs: list[float] | None = None, folds: int = F
     each fold's rows are scored by its models and the AUCs are exact.
     """
     cs = cs or log_grid(-3.0, 1.0, 500)
-    points = folded.select("features", "label", "fold").persist()
+    points = write_version(folded.select("features", "label", "fold"), "churn_folds")
     weights = fit_logistic_grid(points, cs, folds)
     scores = held_out_scores(points, weights)
     auc = roc_auc(scores, keys=["c", "fold"])
@@ -291,6 +295,11 @@ def _vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("fv", array_to_vector("features"))
 
 
+def _training_vectors(train: DataFrame) -> DataFrame:
+    """Rows in an order and partitioning that depend on ``customerID`` alone, so that a seed gives the same model again."""
+    return _vectors(train.repartition(TRAINING_PARTITIONS, "customerID").sortWithinPartitions("customerID"))
+
+
 def _scored(model, test: DataFrame) -> DataFrame:
     out = model.transform(_vectors(test))
     p1 = vector_to_array("probability")[1]
@@ -302,9 +311,9 @@ def _scored(model, test: DataFrame) -> DataFrame:
 def decision_tree_model(train: DataFrame, max_depth: int = 10, seed: int = SEED):
     est = DecisionTreeClassifier(
         featuresCol="fv", labelCol="label", maxDepth=max_depth, minInstancesPerNode=1,
-        impurity="gini", seed=seed, maxBins=64,
+        impurity="gini", seed=seed, maxBins=TREE_BINS,
     )
-    return est.fit(_vectors(train))
+    return est.fit(_training_vectors(train))
 
 
 def random_forest_model(train: DataFrame, trees: int = 100, max_depth: int = 10, features_per_split: int = 5,
@@ -312,9 +321,9 @@ def random_forest_model(train: DataFrame, trees: int = 100, max_depth: int = 10,
     est = RandomForestClassifier(
         featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=max_depth,
         featureSubsetStrategy=str(features_per_split), minInstancesPerNode=leaf_size,
-        impurity="gini", bootstrap=True, seed=seed, maxBins=64,
+        impurity="gini", bootstrap=True, seed=seed, maxBins=TREE_BINS,
     )
-    return est.fit(_vectors(train))
+    return est.fit(_training_vectors(train))
 
 
 def logistic_model(train: DataFrame, c: float = 1.0, max_iter: int = 100):
@@ -324,15 +333,15 @@ def logistic_model(train: DataFrame, c: float = 1.0, max_iter: int = 100):
         featuresCol="fv", labelCol="label", regParam=1.0 / (c * n), elasticNetParam=0.0,
         standardization=False, maxIter=max_iter, fitIntercept=True,
     )
-    return est.fit(_vectors(train))
+    return est.fit(_training_vectors(train))
 
 
 def boosted_trees_model(train: DataFrame, rounds: int = 100, max_depth: int = 2, seed: int = SEED):
     est = GBTClassifier(
         featuresCol="fv", labelCol="label", maxIter=rounds, maxDepth=max_depth, lossType="logistic",
-        seed=seed, maxBins=64,
+        seed=seed, maxBins=TREE_BINS,
     )
-    return est.fit(_vectors(train))
+    return est.fit(_training_vectors(train))
 
 
 def linear_svm_scores(train: DataFrame, test: DataFrame, c: float = 0.025, max_iter: int = 100) -> DataFrame:
@@ -340,7 +349,7 @@ def linear_svm_scores(train: DataFrame, test: DataFrame, c: float = 0.025, max_i
     n = train.count()
     svm = LinearSVC(
         featuresCol="fv", labelCol="label", regParam=1.0 / (c * n), standardization=False, maxIter=max_iter
-    ).fit(_vectors(train))
+    ).fit(_training_vectors(train))
     margin = vector_to_array("rawPrediction")[1]
 
     def margins(df: DataFrame) -> DataFrame:
@@ -404,7 +413,7 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn_features(_prepared(spark, data_dir)).persist()
+    return write_version(churn_features(_prepared(spark, data_dir)), "churn_features")
 
 
 def churn_data_prep_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,12 +423,12 @@ def churn_data_prep_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = [profiling.null_profile(load_table(spark, data_dir, t), t) for t in TABLE_SCHEMAS]
+    parts = [profiling.null_profile(stored_table(spark, data_dir, t), t) for t in TABLE_SCHEMAS]
     return union_all(*parts)
 
 
 def churn_describe_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.describe_numeric(_prepared(spark, data_dir).persist(), DESCRIBED_NUMERIC)
+    return profiling.describe_numeric(write_version(_prepared(spark, data_dir), "telecom_users_clean"), DESCRIBED_NUMERIC)
 
 
 def churn_describe_categorical_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,13 +486,13 @@ def knn_churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_knn_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return binary_metrics(knn_churn_job(spark, data_dir).persist())
+    return binary_metrics(write_version(knn_churn_job(spark, data_dir), "churn_scores_knn"))
 
 
 def knn_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     features = _features(spark, data_dir)
     folds = stratified_folds(features).select("customerID", "fold")
-    folded = features.join(folds, "customerID").persist()
+    folded = write_version(features.join(folds, "customerID"), "churn_folds")
     return knn_grid_search(folded, 34)
 
 
@@ -506,9 +515,9 @@ def churn_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     write_version(repairs, "telecom_charge_repairs")
     write_version(profiling.describe_numeric(clean, DESCRIBED_NUMERIC), "telecom_numeric_profile")
     write_version(churn_rate_spread(churn_rate_by_level(clean)), "telecom_churn_rate_spread")
-    features = churn_features(clean).persist()
+    features = write_version(churn_features(clean), "churn_features")
     train, test = split_features(features)
-    folded = train.join(stratified_folds(features).select("customerID", "fold"), "customerID").persist()
+    folded = write_version(train.join(stratified_folds(features).select("customerID", "fold"), "customerID"), "churn_folds")
     best_k = knn_grid_search(folded, 34).filter("chosen").first()["k"]
     best_c = logistic_cv(folded).filter("chosen").first()["c"]
     runs = {("knn", "tuned", f"k={best_k}"): knn_scores(train, test, int(best_k)),

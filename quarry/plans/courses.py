@@ -44,7 +44,7 @@ def progress_fact(phases: DataFrame, progresses: DataFrame, contents: DataFrame)
         F.min("course_title").alias("course_title"), F.min("course_field").alias("course_field")
     )
     enrolments = progresses.select(F.col("id").alias("progress_id"), "student_id", "course_id")
-    activity = phases.distinct().join(enrolments, "progress_id", "inner")
+    activity = phases.repartition("progress_id").distinct().join(enrolments, "progress_id", "inner")
     with_lesson = join_dimension(activity, lessons, ["course_id", "module_number", "lesson_number"], "left")
     full = join_dimension(with_lesson, courses, "course_id", "left")
     return full.select(
@@ -377,7 +377,7 @@ def at_risk_students(fact: DataFrame) -> DataFrame:
         [F.col("median_break").desc(), F.col("fail_count").desc(), F.col("student_id")],
         keys=["course_id"],
     )
-    return ranked.select("course_id", "student_id", "median_break", "fail_count", "rank")
+    return ranked.select("course_id", "student_id", "median_break", "fail_count", F.col("rank").cast("int").alias("rank"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -399,6 +399,11 @@ def course_progress_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_version(_fact(spark, data_dir), "course_progress_fact")
 
 
+def _stored_hw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homework of a stored fact table, for reports that read it more than once."""
+    return homework(course_progress_fact_job(spark, data_dir))
+
+
 def course_structure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return course_structure(_fact(spark, data_dir))
 
@@ -432,11 +437,11 @@ def monthly_workload_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def student_module_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return student_module_time(_hw(spark, data_dir))
+    return student_module_time(_stored_hw(spark, data_dir))
 
 
 def module_duration_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return module_duration_stats(_hw(spark, data_dir))
+    return module_duration_stats(_stored_hw(spark, data_dir))
 
 
 def negative_duration_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,11 +453,11 @@ def homework_seasonality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def module_status_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return module_status_counts(_hw(spark, data_dir))
+    return module_status_counts(_stored_hw(spark, data_dir))
 
 
 def module_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return module_conversion(_hw(spark, data_dir))
+    return module_conversion(_stored_hw(spark, data_dir))
 
 
 def student_fail_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,8 +465,8 @@ def student_fail_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def student_break_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return student_break_time(_hw(spark, data_dir))
+    return student_break_time(_stored_hw(spark, data_dir))
 
 
 def at_risk_students_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return at_risk_students(_fact(spark, data_dir))
+    return at_risk_students(course_progress_fact_job(spark, data_dir))

@@ -156,7 +156,8 @@ def salary_gap(hr: DataFrame, grid: DataFrame, reason: str = "more money") -> Da
     joined = join_dimension(leavers, grid.select("position", "hourly_mid"), "position", "inner")
     gap = F.try_divide(100.0 * (F.col("pay_rate") - F.col("hourly_mid")), F.col("hourly_mid"))
     scored = joined.select("emp_id", "position", F.when(F.col("hourly_mid") != 0, gap).alias("gap_pct"))
-    return global_rank(scored, [F.col("gap_pct").asc_nulls_last(), F.col("emp_id")])
+    ranked = global_rank(scored, [F.col("gap_pct").asc_nulls_last(), F.col("emp_id")])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 # ---------------------------------------------------------------- jobs

@@ -13,12 +13,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``data_dir`` with its declared schema."""
-    reader = spark.read
+    """Read one input table from ``data_dir``: its declared columns, in their declared types.
+
+    A declared column that isn't stored under exactly that name is left out,
+    so that jobs which need it fail instead of reading nulls.
+    """
+    stored = stored_table(spark, data_dir, name)
     schema = TABLE_SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    if schema is None:
+        return stored
+    present = StructType([field for field in schema if field.name in stored.columns])
+    return spark.read.schema(present).parquet(table_path(data_dir, name)) if present else stored
+
+
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table with every column as it is stored."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def csv_scan(
