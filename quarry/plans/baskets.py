@@ -22,12 +22,14 @@ is broadcast behind a row-count check.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.contracts import table_contract
 from quarry.operators.neighbors import knn_join
-from quarry.operators.relational import BROADCAST_ROW_LIMIT, join_dimension, top_k_per_group
+from quarry.operators.relational import BROADCAST_ROW_LIMIT, join_dimension, semi_join, top_k_per_group
 from quarry.session import artefact_path, write_version
 from quarry.sources.tables import csv_sink, load_table
 
@@ -323,16 +325,39 @@ def user_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_top_products(_train(spark, data_dir))
 
 
-def recommend_from_lines(lines: DataFrame, mode: str, k: int = 10) -> DataFrame:
-    """Features, stored neighbours, history and ranking over the given training lines."""
+def recommend_from_lines(
+    lines: DataFrame,
+    mode: str,
+    k: int = 10,
+    users: int | Sequence[int] | DataFrame | None = None,
+    neighbors: DataFrame | None = None,
+) -> DataFrame:
+    """Recommendations from the given training lines, for all users or only for ``users``.
+
+    ``users`` is one id, a list of ids or a table with ``user_id``; null and
+    repeated ids don't matter. ``neighbors`` is a stored neighbour table to use; without
+    one, features and neighbours are computed from all lines and stored.
+    """
     lines = write_version(lines, f"{mode}_lines")
-    features = product_features(lines)
-    neighbors = stored_neighbors(features, mode, k)
-    history = user_top_products(lines, k)
-    recs = recommend(history, neighbors, k)
+    if neighbors is None:
+        neighbors = stored_neighbors(product_features(lines), mode, k)
+    else:
+        neighbors = serve_neighbors(neighbors, k)
+    if users is not None:
+        if not isinstance(users, DataFrame):
+            ids = [users] if isinstance(users, int) else users
+            users = lines.sparkSession.createDataFrame([(u,) for u in ids], "user_id bigint")
+        lines = semi_join(lines, users.select("user_id"), "user_id")
+    recs = recommend(user_top_products(lines, k), neighbors, k)
     return write_version(recs, f"{mode}_recommendations")
 
 
+def recommend_for_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations for the users of the latest order batch, from every kept line of the order store."""
+    users = load_table(spark, data_dir, "transaction_updates").select("user_id").distinct()
+    return recommend_from_lines(prepare_baskets(*_inputs(spark, data_dir)), "inference", users=users)
+
+
 def next_basket_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_from_lines(_train(spark, data_dir), "train")
 
