@@ -188,11 +188,16 @@ def cell_pairs(cells: pa.RecordBatch, percent: int, best: bool) -> pa.RecordBatc
 
 
 def near_in_size(places: DataFrame, percent: int) -> DataFrame:
-    """``key`` and ``doc`` of the documents that meet another whose set isn't too large or too small to link."""
+    """``key`` and ``doc`` of the documents that meet another whose set isn't too large or too small to link.
+
+    Near copies meet at many shingles. Places where the same documents meet become
+    one, whose key is drawn from those documents; equal keys can only join places.
+    """
     by_size = Window.partitionBy("key").orderBy("n")
     smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
     near = (100 * smaller >= percent * F.col("n")) | (100 * F.col("n") >= percent * larger)
-    return places.withColumn("near", near).filter("near").select("key", "doc")
+    same = F.bit_xor(F.xxhash64("doc")).over(Window.partitionBy("key"))
+    return places.withColumn("near", near).filter("near").select(same.alias("key"), "doc").distinct()
 
 
 def candidate_pairs(points: DataFrame, places: DataFrame, percent: int, best: bool) -> DataFrame:
@@ -273,7 +278,7 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     size = F.col("n_set")
     left, right = (sets.select(F.col("doc").alias(doc), F.col("fine").alias(point), size.alias("n" + point)) for doc, point in (("a", "x"), ("b", "y")))
     pairs = write_version(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y", "nx", "ny").mapInArrow(sift, "a long, b long"), "sifted_pairs")
-    left, right = (sets.select(F.col("doc").alias(doc), F.col("shingles").alias(point)) for doc, point in (("a", "x"), ("b", "y")))
+    left, right = (sets.select(F.col("doc").alias(doc), F.col("shingles").alias(point)).join(pairs.select(doc), doc, "left_semi") for doc, point in (("a", "x"), ("b", "y")))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
