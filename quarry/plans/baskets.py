@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.contracts import table_contract
 from quarry.operators.neighbors import knn_join
-from quarry.operators.relational import BROADCAST_ROW_LIMIT, join_dimension, semi_join, top_k_per_group
+from quarry.operators.relational import BROADCAST_ROW_LIMIT, join_dimension, semi_join, top_k_per_group, union_all
 from quarry.session import artefact_path, write_version
 from quarry.sources.tables import csv_sink, load_table
 
@@ -167,7 +167,11 @@ def product_matrix(features: DataFrame) -> DataFrame:
 
 def product_neighbors(features: DataFrame, k: int = 10) -> DataFrame:
     """Exact ``k`` nearest warm products of every warm product, itself included at distance 0."""
-    space = write_version(product_space(features), "product_space")
+    return nearest_products(write_version(product_space(features), "product_space"), k)
+
+
+def nearest_products(space: DataFrame, k: int) -> DataFrame:
+    """``k`` nearest products of every product in a stored product space."""
     nn = knn_join(space, space, k, id_col="product_id", vec_col="vec", codes_col="codes", code_penalty=2.0)
     return nn.select(
         F.col("query_id").alias("product_id"),
@@ -188,6 +192,25 @@ def serve_neighbors(stored: DataFrame, k: int) -> DataFrame:
     return stored.filter(F.col("rank") <= k)
 
 
+def neighbor_requests(space: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Answer requests for neighbour lists of the given lengths, in order; one row about each answer.
+
+    A request is served from the shortest stored list that is long enough. Only
+    without one is a new search made, and its list stored.
+    """
+    stored: dict[int, DataFrame] = {}
+    answers = []
+    for request, k in enumerate(lengths, start=1):
+        searched = not any(length >= k for length in stored)
+        if searched:
+            stored[k] = write_version(nearest_products(space, k), f"product_neighbors_{k}")
+        source = stored[min(length for length in stored if length >= k)]
+        answer = write_version(serve_neighbors(source, k), "neighbor_answers")
+        facts = [F.lit(request).alias("request"), F.lit(k).alias("k"), F.lit(searched).alias("searched")]
+        answers.append(answer.agg(F.count(F.lit(1)).alias("neighbor_rows"), F.avg("distance").alias("mean_distance")).select(*facts, "neighbor_rows", "mean_distance"))
+    return union_all(*answers)
+
+
 # ---------------------------------------------------------------- ranking
 
 
@@ -250,6 +273,31 @@ def evaluate_recommendations(recs: DataFrame, test: DataFrame, n: int = 10) -> D
     )
 
 
+def backtest(lines: DataFrame, folds: int = 3, k: int = 10) -> DataFrame:
+    """Quality of three ways to recommend, on each of the last ``folds`` orders of every user.
+
+    An order is predicted from the user's earlier ones: by the recommender, by
+    the products bought most often ('history'), and by those that everyone buys
+    most ('popular'). All three are judged on the users whom the recommender serves.
+    """
+    age = F.dense_rank().over(Window.partitionBy("user_id").orderBy(F.col("order_number").desc()))
+    aged = write_version(lines.withColumn("order_age", age), "backtest_lines")
+    parts = []
+    for fold in range(1, folds + 1):
+        train, test = aged.filter(F.col("order_age") > fold), aged.filter(F.col("order_age") == fold)
+        history = write_version(user_top_products(train, k), "backtest_history")
+        recs = write_version(recommend(history, stored_neighbors(product_features(train), "backtest", k), k), "backtest_recommendations")
+        users = recs.select("user_id").distinct()
+        sales = train.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+        best = [r["product_id"] for r in sales.orderBy(F.col("n").desc(), "product_id").limit(k).collect()]
+        ranked = F.posexplode(F.lit(best).cast("array<bigint>") if best else F.array().cast("array<bigint>")).alias("rank", "product_id")
+        popular = users.select("user_id", ranked).withColumn("rank", F.col("rank") + 1)
+        for method, found in (("recommender", recs), ("history", semi_join(history, users, "user_id")), ("popular", popular)):
+            quality = evaluate_recommendations(found, test, k)
+            parts.append(quality.select(F.lit(fold).alias("fold"), F.lit(method).alias("method"), "users", f"precision_at_{k}", f"map_at_{k}"))
+    return union_all(*parts)
+
+
 def submission_rows(recs: DataFrame) -> DataFrame:
     """One row per user: recommended ids in rank order joined by single spaces."""
     lists = recs.groupBy("user_id").agg(
@@ -321,6 +369,16 @@ def neighbor_cache_serve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve_neighbors(stored, 5)
 
 
+def neighbor_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five requests of different lengths against one stored product space."""
+    space = write_version(product_space(product_features(_train(spark, data_dir))), "product_space")
+    return neighbor_requests(space, [5, 10, 7, 20, 15])
+
+
+def recommender_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest(prepare_baskets(*_inputs(spark, data_dir)))
+
+
 def user_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_top_products(_train(spark, data_dir))
 

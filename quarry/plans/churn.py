@@ -226,6 +226,28 @@ def stratified_folds(features: DataFrame, folds: int = FOLDS) -> DataFrame:
     )
 
 
+def churn_risk_list(features: DataFrame, folds: int = FOLDS, c: float = 1.0) -> DataFrame:
+    """Customers who are still here by their risk of leaving, highest first.
+
+    Each is scored by a logistic regression fitted without the customer's own
+    fold. It is an error if the rows to fit lack leavers or stayers.
+    """
+    fold = F.pmod(F.col("_pos") - 1, F.lit(folds)).cast("int")
+    placed = hash_positions(features).select("customerID", fold.alias("fold"))
+    points = write_version(features.join(placed, "customerID"), "churn_risk_folds")
+    present = points.select("fold", "label").distinct().collect()
+    for held_out in range(folds):
+        if {r["label"] for r in present if r["fold"] != held_out} != {0, 1}:
+            raise ValueError(f"the customers outside fold {held_out} don't have both labels")
+    weights = fit_logistic_grid(points.select("features", "label", "fold"), [c], folds)
+    models = features.sparkSession.createDataFrame([(f, w[0].tolist()) for f, w in enumerate(weights)], "fold int, weights array<double>")
+    products = F.zip_with(F.concat("features", F.array(F.lit(1.0))), "weights", lambda x, w: x * w)
+    margin = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+    scored = points.filter("label = 0").join(F.broadcast(models), "fold").select("customerID", "fold", (1 / (1 + F.exp(-margin))).alias("probability"))
+    ranked = global_rank(write_version(scored, "churn_risk_scores"), [F.col("probability").desc(), F.col("customerID")])
+    return ranked.select("customerID", "fold", "probability", F.col("rank").cast("bigint").alias("rank"))
+
+
 def split_features(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     split = stratified_split(features).select("customerID", "split")
     tagged = write_version(features.join(split, "customerID"), "churn_split")
@@ -472,6 +494,10 @@ def churn_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_features(_prepared(spark, data_dir))
 
 
+def churn_risk_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return write_version(churn_risk_list(_features(spark, data_dir)), "churn_risk_list")
+
+
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_split(_features(spark, data_dir))
 

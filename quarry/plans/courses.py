@@ -16,7 +16,7 @@ a quarter of all students does not become one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import age_years, elapsed_days, month_label, month_start, percent_ratio
@@ -380,6 +380,36 @@ def at_risk_students(fact: DataFrame) -> DataFrame:
     return ranked.select("course_id", "student_id", "median_break", "fail_count", F.col("rank").cast("int").alias("rank"))
 
 
+# ---------------------------------------------------------------- producers' report
+
+
+def course_report(fact: DataFrame, students: DataFrame) -> DataFrame:
+    """One row per course: audience, size, busiest months, slowest and weakest module, students at risk.
+
+    ``fact`` is read many times, so it should be a stored table. The earliest
+    month and the lowest module number win ties; a course without any is null there.
+    """
+    hw = homework(fact)
+
+    def first(rows: DataFrame, order: Column, value: str, name: str) -> DataFrame:
+        least = F.min(F.struct(order.alias("o"), F.col(value).alias("v")))
+        return rows.groupBy("course_id").agg(least.alias("l")).select("course_id", F.col("l.v").alias(name))
+
+    parts = [
+        course_structure(fact).groupBy("course_id").agg(F.max("module_count").alias("module_count")),
+        course_demographics(fact, students).select("course_id", "median_age"),
+        first(monthly_new_students(hw).filter("new_students > 0"), -F.col("new_students"), "month", "peak_new_month"),
+        first(monthly_workload(hw).filter("hw_count > 0"), -F.col("hw_count"), "month", "peak_work_month"),
+        first(module_duration_stats(hw), -F.col("median_days"), "module_number", "slowest_module"),
+        first(module_conversion(hw).filter("conversion is not null"), F.col("conversion"), "module_number", "weakest_module"),
+        at_risk_students(fact).groupBy("course_id").agg(F.count(F.lit(1)).alias("at_risk_count")),
+    ]
+    report = course_popularity(fact).select("course_id", "course_title", "course_field", "student_count")
+    for part in parts:
+        report = report.join(part, "course_id", "left")
+    return report.fillna(0, ["at_risk_count"])
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -404,6 +434,11 @@ def _stored_hw(spark: SparkSession, data_dir: str) -> DataFrame:
     return homework(course_progress_fact_job(spark, data_dir))
 
 
+def course_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = course_progress_fact_job(spark, data_dir)
+    return write_version(course_report(fact, load_table(spark, data_dir, "students")), "course_report")
+
+
 def course_structure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return course_structure(_fact(spark, data_dir))
 

@@ -8,11 +8,14 @@ few, so no window ever runs over the staff table itself.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import bucketize
 from quarry.operators.relational import global_rank, join_dimension, top_k
+from quarry.session import ship_library
 from quarry.sources.tables import load_table
 
 # Five-year age bands: upper bounds (exclusive) and labels, lowest first.
@@ -30,6 +33,58 @@ AGE_BAND_LABELS = [
     "more than 65",
 ]
 
+# What performance scores may depend on.
+SCORE_FACTORS = ["manager_name", "department", "sex", "racedesc", "maritaldesc", "employee_source"]
+
+
+def chi_square_tail(x: float | None, dof: int | None) -> float | None:
+    """Probability that a chi-square variable with ``dof`` degrees of freedom exceeds ``x``; null without degrees."""
+    if x is None or not dof:
+        return None
+    if x <= 0:
+        return 1.0
+    half = x / 2
+    odd = dof % 2
+    terms = (math.exp((i + odd / 2) * math.log(half) - half - math.lgamma(i + odd / 2 + 1)) for i in range(dof // 2))
+    return (math.erfc(math.sqrt(half)) if odd else 0.0) + math.fsum(terms)
+
+
+def staff_dependence_tests(hr: DataFrame, level: float = 0.05) -> DataFrame:
+    """Chi-square test of performance scores against each of ``SCORE_FACTORS``.
+
+    Values that differ only in case or outer spaces are equal. Rows without a
+    score or factor are left out of that test. The staff table is read
+    once; all else works on its counts by factor level and score.
+    """
+    ship_library(hr.sparkSession)
+    plain = lambda c: F.lower(F.trim(c))
+    factors = F.array(*[F.struct(F.lit(c).alias("factor"), plain(c).alias("value")) for c in SCORE_FACTORS])
+    rows = hr.select(plain("performance_score").alias("score"), F.inline(factors)).dropna()
+    cells = rows.groupBy("factor", "value", "score").agg(F.count(F.lit(1)).alias("n"))
+    total = lambda *keys: F.sum("n").over(Window.partitionBy("factor", *keys))
+    cells = cells.withColumn("staff", total()).withColumn("expected", total("value") * total("score") / F.col("staff"))
+    tests = cells.groupBy("factor").agg(
+        F.max("staff").alias("staff"),
+        # A cell without staff adds what is expected in it.
+        (F.sum((F.col("n") - F.col("expected")) ** 2 / F.col("expected")) + F.max("staff") - F.sum("expected")).alias("chi"),
+        F.count_distinct("value").alias("levels"),
+        F.count_distinct("score").alias("scores"),
+    )
+    named = hr.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in SCORE_FACTORS])).alias("factor"))
+    dof = (F.col("levels") - 1) * (F.col("scores") - 1)
+    tests = named.join(tests, "factor", "left").withColumn("dof", dof).withColumn("chi_square", F.when(F.col("dof") == 0, 0.0).otherwise(F.greatest("chi", F.lit(0.0))))
+    tests = tests.withColumn("chi_square", F.when(F.col("dof").isNotNull(), F.col("chi_square")))
+    strength = F.sqrt(F.col("chi_square") / (F.col("staff") * (F.least("levels", "scores") - 1)))
+    tail = F.udf(lambda x, dof: chi_square_tail(x, dof), "double")("chi_square", "dof")
+    return tests.select(
+        "factor",
+        F.coalesce("staff", F.lit(0)).cast("bigint").alias("staff"),
+        "chi_square",
+        "dof",
+        F.when(F.col("dof") > 0, strength).alias("cramers_v"),
+        (tail < level).alias("dependent"),
+    )
+
 
 def gender_summary(hr: DataFrame) -> DataFrame:
     return hr.groupBy("sex").agg(
@@ -167,6 +222,10 @@ def _hr(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "hr_staff")
 
 
+def staff_dependence_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff_dependence_tests(load_table(spark, data_dir, "hr_staff"))
+
+
 def gender_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return gender_summary(_hr(spark, data_dir))
 

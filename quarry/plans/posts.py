@@ -8,7 +8,7 @@ flat posts table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import (
@@ -107,14 +107,15 @@ def length_vs_views(posts: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
+def part_of_day(ts: str) -> Column:
+    """Number of the part of the day, from 1; null without a time."""
+    hour = F.hour(ts)
+    return F.coalesce(*[F.when(hour.between(first, last), i) for i, (_, first, last) in enumerate(DAY_PARTS, start=1)])
+
+
 def daypart_views(posts: DataFrame) -> DataFrame:
     """Mean views in the four parts of the day; always four rows, 0 for an empty part."""
-    hour = F.hour("posted_at")
-    part = None
-    for i, (_, first, last) in enumerate(DAY_PARTS, start=1):
-        cond = hour.between(first, last)
-        part = F.when(cond, i) if part is None else part.when(cond, i)
-    means = posts.groupBy(part.alias("part_order")).agg(F.avg("views").alias("mean_views"))
+    means = posts.groupBy(part_of_day("posted_at").alias("part_order")).agg(F.avg("views").alias("mean_views"))
     labels = posts.sparkSession.range(1).select(
         F.inline(
             F.array(
@@ -130,6 +131,24 @@ def daypart_views(posts: DataFrame) -> DataFrame:
     )
 
 
+def posting_plan(posts: DataFrame) -> DataFrame:
+    """Mean likes, comments and reposts of each tag's posts by part of the day, best part first.
+
+    Tags differ by more than case, and a tag repeated in a post counts once. Posts
+    without a time have a null part, which comes last on ties.
+    """
+    tags = F.array_distinct(F.transform("tags", F.lower))
+    tagged = posts.select(F.explode(tags).alias("tag"), part_of_day("posted_at").alias("part"), "likes", "comments", "reposts")
+    means = tagged.groupBy("tag", "part").agg(
+        F.count(F.lit(1)).alias("posts"), *[F.avg(c).alias(f"mean_{c}") for c in ("likes", "comments", "reposts")]
+    )
+    best = Window.partitionBy("tag").orderBy(F.col("mean_likes").desc_nulls_last(), F.col("part").asc_nulls_last())
+    name = F.element_at(F.array(*[F.lit(label) for label, _, _ in DAY_PARTS]), F.col("part"))
+    return means.select(
+        "tag", name.alias("day_part"), "posts", "mean_likes", "mean_comments", "mean_reposts", F.row_number().over(best).alias("rank")
+    )
+
+
 def top_tags_liked(posts: DataFrame, threshold: int = 100, k: int = 10) -> DataFrame:
     return top_tags(posts.filter(F.col("likes") > threshold), k)
 
@@ -169,6 +188,10 @@ def daypart_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daypart_views(_posts(spark, data_dir))
 
 
+def posting_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posting_plan(_posts(spark, data_dir))
+
+
 def top_tags_liked_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_tags_liked(_posts(spark, data_dir))
 
