@@ -6,9 +6,10 @@ counted per host. Lines above the limit are boilerplate; a document that
 consists mostly of them is depleted and rejected.
 
 Copies of one document also repeat lines, but are no boilerplate: one copy must
-survive until duplicates are removed. Documents with a frequent line therefore
-vote with bits of a sketch of the rest of their text. Copies vote alike, unrelated
-documents don't, so a line whose votes agree isn't counted as boilerplate.
+survive until duplicates are removed. A group of copies therefore counts as one
+document. How many copies a document has is read from a sample of its shingles:
+nearly all shingles of a copy occur in the other copies too, while a page that
+shares only a template, however long, has shingles of its own.
 """
 
 from __future__ import annotations
@@ -20,17 +21,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import Texts, mix, per_text, slices, windows
-from quarry.session import ship_library
+from quarry.llm.similarity_join import shingle_sets
+from quarry.llm.texts import Texts, mix, per_text, ragged, row_key, slices, windows
+from quarry.session import ship_library, write_version
 
 #: A line is frequent from so many documents of its host on, and from this share of them.
 MIN_DOCUMENTS = 10
 MIN_SHARE = 0.01
 #: A document is depleted when less than this share of its words is left.
 LEFT_SHARE = 0.5
-#: Bits of the sketch that vote, and the mean agreement from which documents count as copies.
-VOTES = 6
-AGREEMENT = 0.5
+#: Words of a shingle, shingles in the sample of a document, and the share of them that a copy may have for itself.
+SHINGLE = 3
+SAMPLE = 64
+OWN_SHARE = 0.15
 
 SYMBOLS = b"#*$%&|<>"
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -66,10 +69,9 @@ def text_statistics(texts: Texts) -> dict[str, np.ndarray]:
 
 
 def line_table(texts: Texts) -> dict[str, np.ndarray]:
-    """Each distinct normalised line of each text: text index, line number, hash, words, and a sketch of the other lines.
+    """Each line with a word: text index, line number, hash, words, and whether the text has it for the first time.
 
-    A line is normalised to its words in lower case, so white space doesn't
-    matter. The sketch is the smallest hash of five words that begin elsewhere in the text.
+    A line is hashed by its words in lower case, so white space doesn't matter.
     """
     starts, ends, text = texts.words()
     words = texts.hasher(lower=True)(starts, ends)
@@ -80,54 +82,66 @@ def line_table(texts: Texts) -> dict[str, np.ndarray]:
     place = np.arange(len(words), dtype=np.uint64) - np.repeat(a, b - a).astype(np.uint64) if len(a) else words
     sums = np.cumsum(np.r_[np.uint64(0), mix(words + place * np.uint64(0x9E3779B97F4A7C15))], dtype=np.uint64)
     hashes = mix(sums[b] - sums[a])
-    _, distinct = np.unique(hashes ^ mix(line_text.astype(np.uint64)), return_index=True)
-
-    shingles, first = windows(words, text, 5, short=True)
-    least = np.full(len(a) + 1, np.iinfo(np.uint64).max, np.uint64)
-    np.minimum.at(least, np.searchsorted(a, first, "right") - 1, shingles)
-    order = np.lexsort((least[:-1], line_text))
-    head = np.searchsorted(line_text, line_text)
-    follows = np.minimum(head + 1, max(0, len(a) - 1))
-    others = np.where(line_text[order[follows]] == line_text, least[order[follows]], least[-1])
-    sketch = np.where(order[head] == np.arange(len(a)), others, least[order[head]])
+    first = np.zeros(len(a), bool)
+    first[np.unique(hashes ^ mix(line_text.astype(np.uint64)), return_index=True)[1]] = True
     number = np.arange(len(a)) - np.searchsorted(line_text, line_text)
-    return {
-        "text": line_text[distinct],
-        "line_no": number[distinct],
-        "line": hashes[distinct].view(np.int64),
-        "words": (b - a)[distinct],
-        "sketch": mix(sketch)[distinct].view(np.int64),
-    }
+    return {"text": line_text, "line_no": number, "line": hashes.view(np.int64), "words": b - a, "first": first}
+
+
+def keyed(docs: DataFrame, host: str) -> DataFrame:
+    """``row``, ``host`` and ``text`` of all documents; only equal rows share a ``row``."""
+    name = F.coalesce(F.col(host).cast("string"), F.lit(""))
+    return docs.select(row_key("doc_id", host, "text").alias("row"), name.alias("host"), "text")
 
 
-def lines_of(docs: DataFrame, host: str) -> DataFrame:
-    """One row per document and distinct normalised line."""
+def lines_of(rows: DataFrame) -> DataFrame:
+    """One row per document and line with a word."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            found = line_table(Texts(rows["text"]))
+        for part in slices(batches):
+            found = line_table(Texts(part["text"]))
             text = pa.array(found.pop("text"))
-            yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"].take(text), "host": rows["host"].take(text), **found})
+            yield pa.RecordBatch.from_pydict({"row": part["row"].take(text), "host": part["host"].take(text), **found})
+
+    return rows.mapInArrow(split, "row long, host string, line_no long, line long, words long, first boolean")
 
-    columns = "doc_id long, host string, line_no long, line long, words long, sketch long"
-    return docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text").mapInArrow(split, columns)
 
+def copies_of(rows: DataFrame) -> DataFrame:
+    """``row`` and number of ``copies``, itself included, of the documents that have copies in their host.
+
+    The sample holds the smallest hashes, so copies sample the same shingles.
+    """
 
-def frequent_lines(docs: DataFrame, host: str = "source") -> DataFrame:
-    """``host``, ``line`` and number of documents of the lines above the limits.
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            hashes, owner = shingle_sets(Texts(part["text"]), SHINGLE, np.zeros(0, np.uint64))
+            n = np.bincount(owner, minlength=part.num_rows)
+            size = np.minimum(n, SAMPLE)
+            chosen = hashes[ragged(np.cumsum(n) - n, size)]
+            text = np.repeat(np.arange(part.num_rows), size)
+            yield pa.RecordBatch.from_pydict({"row": part["row"].take(pa.array(text)), "size": size[text], "shingle": (chosen ^ part["salt"].to_numpy().view(np.uint64)[text]).view(np.int64)})
+
+    sampled = rows.select("row", F.xxhash64("host").alias("salt"), "text").mapInArrow(sample, "row long, size long, shingle long")
+    shared = sampled.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).filter("documents > 1")
+    counts = sampled.join(shared, "shingle").groupBy("row", "size").agg(F.array_sort(F.collect_set(F.struct("documents", "shingle"))).alias("shared"))
+    place = F.floor(OWN_SHARE * F.col("size")) - (F.col("size") - F.size("shared"))
+    return counts.filter(place >= 0).select("row", F.get("shared", place.cast("int"))["documents"].alias("copies"))
+
+
+def frequent_lines(rows: DataFrame) -> DataFrame:
+    """First occurrence in each document of the lines above the limits: ``row``, ``line_no`` and ``words``.
 
     Counts are added up before the shuffle, so a line in a third of all documents costs a task no more than any other.
     """
-    hosts = docs.groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")).agg(F.count(F.lit(1)).alias("host_documents"))
-    votes = [F.sum(F.getbit("sketch", F.lit(k))).alias(f"vote{k}") for k in range(VOTES)]
-    counts = lines_of(docs, host).groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"), *votes).filter(F.col("documents") >= MIN_DOCUMENTS)
-    agreement = sum(F.abs(2 * F.col(f"vote{k}") / F.col("documents") - 1) for k in range(VOTES)) / VOTES
-    return (
-        counts.filter(agreement < AGREEMENT)
-        .join(hosts, "host")
-        .filter(F.col("documents") >= MIN_SHARE * F.col("host_documents"))
-        .select("host", "line", "documents")
-    )
+    hosts = rows.groupBy("host").agg(F.greatest(F.lit(MIN_DOCUMENTS), MIN_SHARE * F.count(F.lit(1))).alias("least"))
+    lines = lines_of(rows)
+    often = lines.filter("first").groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).filter(F.col("documents") >= MIN_DOCUMENTS)
+    often = often.join(hosts, "host").filter("documents >= least").select("host", "line", "least")
+    found = write_version(lines.filter("first").join(often, ["host", "line"]), "frequent_lines")
+    one = 1 / F.coalesce("copies", F.lit(1))
+    distinct = found.join(copies_of(rows), "row", "left").groupBy("host", "line", "least").agg(F.sum(one).alias("documents"))
+    boilerplate = distinct.filter(F.round("documents", 6) >= F.col("least"))
+    return found.join(boilerplate.select("host", "line"), ["host", "line"], "left_semi").select("row", "line_no", "words")
 
 
 def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -136,29 +150,31 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     ``base_failed`` marks texts under 50 words and texts half of whose words are
     repeated; ``kept`` is false for those and for depleted documents.
     ``boilerplate`` lists the numbers of its frequent lines (lines without a
-    word aren't numbered) and ``boilerplate_words`` counts their words. A null
-    text has no words. Rows that share a ``doc_id`` pool their frequent lines.
+    word aren't numbered) and ``boilerplate_words`` counts their words. A null text has no words.
     """
+    return judged_rows(docs, host).drop("row")
+
+
+def judged_rows(docs: DataFrame, host: str) -> DataFrame:
+    """The result of ``judge_documents`` with the ``row`` of each document."""
     ship_library(docs.sparkSession)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], **text_statistics(Texts(rows["text"]))})
+            yield pa.RecordBatch.from_pydict({"row": rows["row"], "doc_id": rows["doc_id"], **text_statistics(Texts(rows["text"]))})
 
-    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
-    statistics = docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, " + STATISTICS)
+    key = row_key("doc_id", host, "text").alias("row")
+    statistics = docs.select(key, F.col("doc_id").cast("long"), "text").mapInArrow(measure, "row long, doc_id long, " + STATISTICS)
     hits = (
-        lines_of(docs, host)
-        .join(frequent_lines(docs, host), ["host", "line"], "left_semi")
-        .groupBy("doc_id", "line_no", "line")
-        .agg(F.max("words").alias("words"))
-        .groupBy("doc_id")
-        .agg(F.sum("words").alias("boilerplate_words"), F.array_sort(F.collect_set("line_no")).alias("boilerplate"))
+        frequent_lines(keyed(docs, host))
+        .dropDuplicates(["row", "line_no"])
+        .groupBy("row")
+        .agg(F.sum("words").alias("boilerplate_words"), F.array_sort(F.collect_list("line_no")).alias("boilerplate"))
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     removed = F.coalesce("boilerplate_words", F.lit(0))
     return (
-        statistics.join(hits, "doc_id", "left")
+        statistics.join(hits, "row", "left")
         .withColumn("boilerplate_words", removed)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("boilerplate_words") >= LEFT_SHARE * F.col("n_words")))
@@ -167,8 +183,8 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 
 def clean_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The documents that pass, without their frequent lines; all columns stay, and ``n_chars`` follows the text."""
-    verdict = judge_documents(docs, host).filter("kept").select(F.col("doc_id").alias("_judged"), F.col("boilerplate").alias("_lines")).dropDuplicates(["_judged"])
-    joined = docs.join(verdict, docs["doc_id"].eqNullSafe(verdict["_judged"]))
+    verdict = judged_rows(docs, host).filter("kept").select(F.col("row").alias("_row"), F.col("boilerplate").alias("_lines")).dropDuplicates(["_row"])
+    joined = docs.withColumn("_row", row_key("doc_id", host, "text")).join(verdict, "_row")
     worded = F.split("text", "\n")
     numbered = F.transform(worded, lambda line: F.struct(line.alias("line"), F.when(line.rlike(r"[^\x20\x09-\x0D]"), 1).otherwise(0).alias("has_word")))
     kept = F.aggregate(

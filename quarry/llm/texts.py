@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -152,3 +154,8 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices of all ranges ``starts[i] .. starts[i] + lengths[i]``, one after another."""
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
+def row_key(*columns: str) -> Column:
+    """A hash of the given columns that tells rows apart where ids are missing or repeated; null and empty differ."""
+    return F.xxhash64(*[part for c in columns for part in (F.col(c), F.col(c).isNull())])

@@ -76,6 +76,22 @@ def test_lines_that_a_host_repeats_deplete_documents_but_copies_do_not(spark):
     assert cleaned[3] == words(3, 160) and cleaned[105] == rows[25][1]
 
 
+@pytest.mark.parametrize("own", [30, 60, 600])
+def test_templates_of_several_lines_are_no_copies(spark, own):
+    """Made-up pages with eight template lines of 15 words, some of them copies of one page, and near copies of another text."""
+    words = lambda seed, n: " ".join(f"w{seed}x{k}" for k in range(n))
+    template = [words(f"menu{k}", 15) for k in range(8)]
+    rows = [(k, "\n".join([*template[:4], words(k if k < 60 else 0, own), *template[4:]]), "a") for k in range(150)]
+    near = [[words(f"text{k}", 30) for k in range(10)] for _ in range(60)]
+    for k, lines in enumerate(near):
+        lines[k % 10] = lines[k % 10].replace("x7 ", f"x7y{k} ")
+    rows += [(200 + k, "\n".join(lines), "a") for k, lines in enumerate(near)]
+    found = {r.doc_id: r for r in quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {found[k].boilerplate_words for k in range(150)} == {120}
+    assert {found[k].kept for k in range(150)} == {own > 120}
+    assert all(found[200 + k].kept and found[200 + k].boilerplate_words == 0 for k in range(60))
+
+
 def test_piece_counts_equal_the_tokenizers_library(documents):
     from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
