@@ -129,7 +129,7 @@ def copies_of(rows: DataFrame) -> DataFrame:
 
 
 def frequent_lines(rows: DataFrame) -> DataFrame:
-    """First occurrence in each document of the lines above the limits: ``row``, ``line_no`` and ``words``.
+    """All occurrences of the lines above the limits: ``row``, ``line_no`` and ``words``.
 
     Counts are added up before the shuffle, so a line in a third of all documents costs a task no more than any other.
     """
@@ -137,9 +137,9 @@ def frequent_lines(rows: DataFrame) -> DataFrame:
     lines = lines_of(rows)
     often = lines.filter("first").groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).filter(F.col("documents") >= MIN_DOCUMENTS)
     often = often.join(hosts, "host").filter("documents >= least").select("host", "line", "least")
-    found = write_version(lines.filter("first").join(often, ["host", "line"]), "frequent_lines")
+    found = write_version(lines.join(often, ["host", "line"]), "frequent_lines")
     one = 1 / F.coalesce("copies", F.lit(1))
-    distinct = found.join(copies_of(rows), "row", "left").groupBy("host", "line", "least").agg(F.sum(one).alias("documents"))
+    distinct = found.filter("first").join(copies_of(rows), "row", "left").groupBy("host", "line", "least").agg(F.sum(one).alias("documents"))
     boilerplate = distinct.filter(F.round("documents", 6) >= F.col("least"))
     return found.join(boilerplate.select("host", "line"), ["host", "line"], "left_semi").select("row", "line_no", "words")
 
@@ -150,7 +150,8 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     ``base_failed`` marks texts under 50 words and texts half of whose words are
     repeated; ``kept`` is false for those and for depleted documents.
     ``boilerplate`` lists the numbers of its frequent lines (lines without a
-    word aren't numbered) and ``boilerplate_words`` counts their words. A null text has no words.
+    word aren't numbered), each time they occur, and ``boilerplate_words`` counts
+    their words. A null text has no words.
     """
     return judged_rows(docs, host).drop("row")
 

@@ -92,6 +92,15 @@ def test_templates_of_several_lines_are_no_copies(spark, own):
     assert all(found[200 + k].kept and found[200 + k].boilerplate_words == 0 for k in range(60))
 
 
+def test_frequent_lines_go_each_time_they_occur(spark):
+    """Made-up threads whose button text follows every post; two rows have no id."""
+    words = lambda seed, n: " ".join(f"w{seed}x{k}" for k in range(n))
+    rows = [(k if k > 1 else None, f"{words(k, 60)}\nReply now\n{words(-k - 1, 20)}\n reply  NOW", "a") for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {(r.boilerplate_words, tuple(r.boilerplate)) for r in quality_rules.judge_documents(docs).collect()} == {(4, (1, 3))}
+    assert {r.text for r in quality_rules.clean_documents(docs).collect()} == {f"{words(k, 60)}\n{words(-k - 1, 20)}" for k in range(20)}
+
+
 def test_piece_counts_equal_the_tokenizers_library(documents):
     from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
