@@ -2,10 +2,10 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers have a form
 that a pattern can check. They also seed a search for identifiers without a
-known form: the words before a seed, and the shape of the token, make a lexical
-pattern. Patterns and the tokens they pick out form a graph on which Spark
+known form: the two words before a seed make a lexical pattern, whatever the seed
+looks like. Patterns and the tokens they pick out form a graph on which Spark
 scores both in turn, so patterns that mostly pick out known entities vouch for
-the other tokens they find.
+the other tokens they find. Words that ordinary text follows as well are no pattern.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import slices
+from quarry.llm.texts import Texts, mix, slices
 from quarry.session import ship_library, write_version
 
 KINDS = ("email", "ip", "card", "phone")
@@ -39,6 +40,9 @@ _DIGITS = re.compile(r"[^0-9]+")
 _TOKEN = re.compile(r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*")
 _EDGES = "\"'()[]{}<>,.;:!?"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Patterns are in lower case with digits as 0.
+_FOLD = {c: ord(chr(c).lower()) if c >= 65 else 48 for c in [*range(48, 58), *range(65, 91)]}
+_FOLD_BYTES = np.array([_FOLD.get(c, c) for c in range(256)], np.uint8)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -71,19 +75,27 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     return out
 
 
-def shape(token: str) -> str:
-    """Letters and digits by class, runs of a class once: ``AB-123`` gives ``A-9``."""
-    classes = ("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in token)
-    out = ""
-    for c in classes:
-        out += c if not out.endswith(c) else ""
-    return out[:32]
+def words_before(text: str, at: int) -> str:
+    """The two whole words before the one at ``at``, folded; empty if there are none or they are very long."""
+    begin = max(0, at - 120)
+    words = _WORD.findall(text[begin:at] + "|")[:-1]
+    return " ".join(words[1 if begin else 0 :][-2:]).translate(_FOLD) if len(words) > 2 or not begin else ""
+
+
+def word_pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word with the one before it, folded, and the text index of each."""
+    texts.bytes = _FOLD_BYTES[texts.bytes]
+    starts, ends, text = texts.words()
+    words = texts.hasher()(starts, ends)
+    before = np.zeros_like(words)
+    before[1:] = np.where(text[1:] == text[:-1], words[:-1], np.uint64(0))
+    return mix(words + mix(before)), text
 
 
 def candidates(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, bool, str, str]]:
     """Start, end, whether it is a known span, pattern and token of everything that may identify someone.
 
-    The pattern is the two words before, in lower case with digits as 0, and the token's shape.
+    The pattern is the two words before, in lower case with digits as 0.
     """
     known = sorted((a, b) for _, a, b in spans)
     found = [(a, b, True) for a, b in known]
@@ -96,10 +108,8 @@ def candidates(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[i
         if len(core) >= 6 and not (at < len(known) and known[at][0] < start + len(core)):
             found.append((start, start + len(core), False))
     for a, b, is_known in found:
-        before = [re.sub("[0-9]", "0", w.lower()) for w in _WORD.findall(text[max(0, a - 80) : a])[-2:]]
-        if before:
-            token = text[a:b]
-            yield a, b, is_known, f"{' '.join(before)} {shape(token)}", token
+        if before := words_before(text, a):
+            yield a, b, is_known, before, text[a:b]
 
 
 SCHEMA = "doc_id long, row long, n_email long, n_ip long, n_card long, n_phone long, base string, found array<struct<start:long,end:long,known:boolean,pattern:string,token:string>>"
@@ -150,6 +160,25 @@ def trusted_pairs(occurrences: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     return edges.filter("not known").join(patterns, "pattern").join(scores.filter(F.col("score") >= MIN_TOKEN), "token").select("pattern", "token")
 
 
+def leading_patterns(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The given patterns, with the ``found`` tokens of each, that lead to such a token nearly each time they occur."""
+    rows = patterns.toPandas()
+    hashes, owner = word_pairs(Texts(pa.array(rows["pattern"], pa.string())))
+    last = hashes[np.searchsorted(owner, np.arange(len(rows)), "right") - 1] if len(rows) else hashes
+    known = docs.sparkSession.sparkContext.broadcast(np.unique(last))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            pairs, text = word_pairs(Texts(part["text"]))
+            followed = np.r_[text[1:] == text[:-1], False] if len(text) else np.zeros(0, bool)
+            seen, times = np.unique(pairs[followed & np.isin(pairs, known.value)], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"pair": seen.view(np.int64), "times": times})
+
+    times = dict(map(tuple, docs.select("text").mapInArrow(count, "pair long, times long").groupBy("pair").agg(F.sum("times")).collect())) if len(rows) else {}
+    kept = [(p,) for p, n, h in zip(rows["pattern"], rows["found"], last.view(np.int64).tolist(), strict=True) if n >= MIN_PATTERN * times.get(h, 0)]
+    return docs.sparkSession.createDataFrame(kept, "pattern string")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Counts and spans of personal data in every document; a null text has none.
 
@@ -158,7 +187,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     table = write_version(fixed_table(docs), "personal_data")
     occurrences = table.select("row", F.explode("found").alias("f")).select("row", "f.*")
-    new = occurrences.filter("not known").join(trusted_pairs(occurrences.select("pattern", "token", "known")), ["pattern", "token"])
+    trusted = write_version(trusted_pairs(occurrences.select("pattern", "token", "known")), "identifier_pairs")
+    patterns = occurrences.join(trusted.select("pattern"), "pattern", "left_semi").groupBy("pattern").agg(F.count(F.lit(1)).alias("found"))
+    new = occurrences.filter("not known").join(trusted.join(leading_patterns(docs, patterns), "pattern"), ["pattern", "token"])
     span = F.concat_ws(":", F.lit(LEARNT), "start", "end")
     learnt = new.groupBy("row").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", span.alias("span")))), lambda s: s["span"]), ",").alias("learnt"))
     return table.drop("found").join(learnt, "row", "left").drop("row").withColumn("learnt", F.coalesce("learnt", F.lit("")))

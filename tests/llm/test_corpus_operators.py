@@ -233,9 +233,13 @@ def test_contexts_find_identifiers_without_a_known_form(spark):
     """Made-up texts: after 'contact number' stand known phone numbers and, in a few texts, an unknown form."""
     rows = [(k, f"please use contact number +1 (555) 010-{1000 + k} today") for k in range(30)]
     rows += [(100, "please use contact number +1-AB-77123 today"), (101, "version number 12345678 is out"), (102, None)]
+    rows += [(103, "please use contact number AB-77123."), (104, "Please use contact number (DE89370400440532013000) now")]
+    rows += [(200 + k, f"all of the a{k}@example.com") for k in range(9)] + [(300 + k, "all of the others") for k in range(9)] + [(400, "all of the model-T1000")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
-    assert len(found) == 33 and all(found[k].n_phone == 1 for k in range(30)) and found[101].learnt == ""
+    learnt = {k: [rows_text[int(a) : int(b)] for _, a, b in (s.split(":") for s in found[k].learnt.split(",") if s)] for k, rows_text in rows if rows_text}
+    assert {k: v for k, v in learnt.items() if v} == {100: ["+1-AB-77123"], 103: ["AB-77123"], 104: ["DE89370400440532013000"]}
+    assert len(found) == len(rows) and all(found[k].n_phone == 1 for k in range(30)) and found[101].learnt == ""
     redacted = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
     assert redacted[5] == "please use contact number [phone] today" and redacted[102] is None
 
