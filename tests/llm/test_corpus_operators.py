@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -264,6 +265,24 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert got["a/b/c/y.py"] == ("Apache-2.0", "notice") and got["z.py"] == got[None] == (None, None)
 
 
+def test_licences_of_linked_notices_headers_and_whole_files(spark):
+    """Made-up files with wrapped notices; the licence files show their usual line breaks."""
+    wrap = lambda text, before="": "\n".join(before + line for line in textwrap.wrap(text, 70))
+    bsd = [licences._BSD, licences._BSD_END]
+    gpl = [licences._GNU.format("General Public License", 3), licences._GNU_END.format("General Public License")]
+    rows = [
+        ("p/page.html", "<p>Text</p><p>Licensed under <a href='x'>CC BY 4.0</a></p>", "CC-BY-4.0"),
+        ("g/LICENSE", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Preamble", "GPL-3.0-only"),
+        ("g/x.c", "int x;", "GPL-3.0-only"),
+        ("h/x.py", "\n#\n".join(wrap(part, "# ") for part in gpl) + "\n\nimport os\n" * 50, "GPL-3.0-or-later"),
+        ("b/LICENSE", "Copyright (c) 2020, A. Writer\n\n" + "\n\n".join(map(wrap, bsd)), "BSD-2-Clause"),
+        ("c/LICENSE", "Copyright (c) 2020, A. Writer\n\n" + "\n\n".join(map(wrap, [bsd[0], licences._BSD_THIRD, bsd[1]])), "BSD-3-Clause"),
+        ("m/LICENSE", "MIT License\n\nCopyright (c) 2020 A. Writer\n\n" + wrap(licences._MIT) + "\n\n" + wrap(licences._MIT_END), "MIT"),
+    ]
+    files = spark.createDataFrame([r[:2] for r in rows], "path string, text string")
+    assert {r.path: r.licence for r in licences.licence_of_files(files).collect()} == {path: licence for path, _, licence in rows}
+
+
 def test_packing_places_every_id_once(documents):
     from tokenizers import Tokenizer
 
