@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import Texts, mix, slices
+from quarry.llm.texts import Texts, mix, row_key, slices
 from quarry.session import ship_library, write_version
 
 KINDS = ("email", "ip", "card", "phone")
@@ -112,7 +112,7 @@ def candidates(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[i
             yield a, b, is_known, before, text[a:b]
 
 
-SCHEMA = "doc_id long, row long, n_email long, n_ip long, n_card long, n_phone long, base string, found array<struct<start:long,end:long,known:boolean,pattern:string,token:string>>"
+SCHEMA = "key long, doc_id long, row long, n_email long, n_ip long, n_card long, n_phone long, base string, found array<struct<start:long,end:long,known:boolean,pattern:string,token:string>>"
 _FOUND = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("known", pa.bool_()), ("pattern", pa.string()), ("token", pa.string())]))
 
 
@@ -131,7 +131,7 @@ def fixed_table(docs: DataFrame) -> DataFrame:
         for part in slices(batches):
             texts = [t or "" for t in part["text"].to_pylist()]
             spans = [fixed_spans(t) for t in texts]
-            columns = {"doc_id": part["doc_id"], "row": range(row, row + len(texts))}
+            columns = {"key": part["key"], "doc_id": part["doc_id"], "row": range(row, row + len(texts))}
             row += len(texts)
             columns |= {f"n_{kind}": [sum(s[0] == kind for s in own) for own in spans] for kind in KINDS}
             columns["base"] = pa.array(map(_joined, spans), pa.string())
@@ -139,7 +139,7 @@ def fixed_table(docs: DataFrame) -> DataFrame:
             columns["found"] = pa.array([[dict(zip(keys, c, strict=True)) for c in candidates(t, s)] for t, s in zip(texts, spans, strict=True)], _FOUND)
             yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, SCHEMA)
+    return docs.select(row_key("doc_id", "text").alias("key"), F.col("doc_id").cast("long"), "text").mapInArrow(find, SCHEMA)
 
 
 def trusted_pairs(occurrences: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -185,6 +185,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``base`` holds the fixed spans as kind:start:end and ``learnt`` those that
     contexts have added; repeated rows each get their own result.
     """
+    return keyed_personal_data(docs).drop("key")
+
+
+def keyed_personal_data(docs: DataFrame) -> DataFrame:
+    """The result of ``find_personal_data`` with a ``key`` that only rows of equal id and text share."""
     table = write_version(fixed_table(docs), "personal_data")
     occurrences = table.select("row", F.explode("found").alias("f")).select("row", "f.*")
     trusted = write_version(trusted_pairs(occurrences.select("pattern", "token", "known")), "identifier_pairs")
@@ -196,11 +201,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """All documents with each span of personal data replaced by its kind in brackets; ``n_chars`` follows the text.
-
-    Rows that share a ``doc_id`` must be equal.
-    """
-    spans = find_personal_data(docs).select(F.col("doc_id").alias("_id"), F.concat_ws(",", F.nullif("base", F.lit("")), F.nullif("learnt", F.lit(""))).alias("_spans")).filter("_spans != ''").dropDuplicates(["_id"])
+    """All documents with each span of personal data replaced by its kind in brackets; ``n_chars`` follows the text."""
+    spans = keyed_personal_data(docs).select(F.col("key").alias("_id"), F.concat_ws(",", F.nullif("base", F.lit("")), F.nullif("learnt", F.lit(""))).alias("_spans")).filter("_spans != ''").dropDuplicates(["_id"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -211,7 +213,7 @@ def redact(docs: DataFrame) -> DataFrame:
             at = part.schema.get_field_index("text")
             yield part.set_column(at, "text", pa.array(texts, pa.string()))
 
-    joined = docs.join(spans, docs["doc_id"] == spans["_id"], "left").drop("_id")
+    joined = docs.withColumn("_id", row_key("doc_id", "text")).join(spans, "_id", "left").drop("_id")
     out = joined.mapInArrow(cut, joined.schema)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))

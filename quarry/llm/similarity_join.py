@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
-from quarry.llm.texts import Texts, mix, slices, windows
+from quarry.llm.texts import Texts, mix, row_key, slices, windows
 from quarry.session import ship_library, write_version
 
 GROUPS = 256
@@ -330,9 +330,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
 
 def first_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document, that of the smallest id, of each group of near duplicates; all columns stay."""
-    found = similar_documents(docs, size, percent).filter("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(found, docs["doc_id"] == found["_first"], "left_semi").dropDuplicates(["doc_id"])
+    """One document, that of the smallest id, of each group of near duplicates; all columns stay.
+
+    Documents without an id come last in their group, and rows that share an id
+    are documents of their own if their texts differ. Rows of equal id and text count as one.
+    """
+    key = row_key("doc_id", "text")
+    groups = similar_documents(docs.select(key.alias("doc_id"), "text"), size, percent).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    ids = docs.select(key.alias("_row"), F.col("doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "_row")
+    first = groups.join(ids, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row")).select("_row")
+    return docs.withColumn("_row", key).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def similarity_join_job(spark: SparkSession, data_dir: str) -> DataFrame:

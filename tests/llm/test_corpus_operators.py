@@ -250,6 +250,17 @@ def test_personal_data_of_odd_texts(documents):
     assert Counter(r.doc_id for r in found) == Counter(i for i, _ in texts_of(documents))
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_documents_too(spark):
+    """Made-up texts with addresses; the last two rows are copies of others."""
+    text = lambda name: f"{name} {name}1 {name}2 wrote from {name}@example.com {name}3 {name}4"
+    rows = [(None, text("ann")), (None, text("bob")), (7, text("cid")), (7, text("dot")), (8, text("eve")), (None, text("eve")), (9, text("cid"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    first = similarity_join.first_of_each_group(docs)
+    assert Counter(map(tuple, first.collect())) == Counter(rows[:5])
+    hidden = Counter((i, re.sub(r"\w+@example.com", "[email]", t)) for i, t in rows)
+    assert Counter(map(tuple, personal_data.redact(docs).collect())) == hidden
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."),
