@@ -39,7 +39,7 @@ PASSAGES_HELD = 2048
 #: Tokens' worth of trust in the overall class shares, for each state.
 PRIOR = 50.0
 #: Bytes of text that list their words together.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0x0E4D)
 
