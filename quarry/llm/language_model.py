@@ -40,6 +40,8 @@ PASSAGES_HELD = 2048
 PRIOR = 50.0
 #: Bytes of text that list their words together.
 SLICE_BYTES = 2 << 20
+#: Words of slices that one task adds up.
+WORDS_A_TASK = 1 << 20
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0x0E4D)
 
@@ -62,8 +64,9 @@ def word_lists(docs: DataFrame) -> DataFrame:
             rank = np.empty(len(order), np.uint32)
             rank[order] = np.arange(len(order))
             planes = rank[place].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-            key = zlib.crc32(planes) << 31 ^ int(np.random.default_rng().integers(1 << 62))
+            key = int(np.random.default_rng().integers(1 << 62))
             lists = [part["doc_id"], part["training"], pa.array(lengths), pa.array(words[order].view(np.int64)), pa.array(times[order])]
+            planes = pa.compress(planes, "zstd", asbytes=True)
             whole = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([key], pa.int64()), pa.array([planes], pa.binary()), *whole], ["slice", "places", "doc_id", "training", "lengths", "words", "times"]
@@ -82,11 +85,19 @@ def coded_texts(docs: DataFrame) -> DataFrame:
     once, when summed over all rows.
     """
     listed = write_version(word_lists(docs), "word_lists")
+    tasks = (listed.agg(F.sum(F.size("words"))).first()[0] or 0) // WORDS_A_TASK + 1
     words = listed.select("slice", F.posexplode(F.arrays_zip("words", "times")).alias("at", "w")).select("slice", "at", "w.words", "w.times")
     same = Window.partitionBy("words")
-    met = words.select("slice", "at", F.sum("times").over(same).alias("total"), (F.col("slice") == F.min("slice").over(same)).alias("first"))
-    totals = met.groupBy("slice").agg(
+    met = words.repartition(tasks, "words").select(
+        "slice",
+        "at",
+        F.pmod("words", F.lit(CLASSES - 1)).cast("short").alias("kind"),
+        F.sum("times").over(same).alias("total"),
+        (F.col("slice") == F.min("slice").over(same)).alias("first"),
+    )
+    totals = met.repartition(tasks, "slice").groupBy("slice").agg(
         F.collect_list("at").alias("at"),
+        F.collect_list("kind").alias("kind"),
         F.collect_list("total").alias("total"),
         F.count_if(F.col("first") & (F.col("total") > 0)).alias("new_words"),
         F.count_if(F.col("first") & (F.col("total") == 1)).alias("new_rare"),
@@ -96,13 +107,12 @@ def coded_texts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {name: batch[name][k] for name in batch.schema.names}
-                lists = {name: row[name].values.to_numpy(zero_copy_only=False) for name in ("lengths", "words", "at", "total")}
-                counts = np.zeros(len(lists["words"]), np.int64)
-                counts[lists["at"]] = lists["total"]
-                place = np.frombuffer(row["places"].as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-                kind = np.where(counts > 1, 1 + lists["words"].view(np.uint64) % np.uint64(CLASSES - 1), 0).astype("<u2")
-                lengths = lists["lengths"]
+                lengths, at, kinds, total = (row[name].values.to_numpy(zero_copy_only=False) for name in ("lengths", "at", "kind", "total"))
                 before = np.r_[0, np.cumsum(lengths)]
+                counts, kind = np.empty(len(at), np.int64), np.empty(len(at), "<u2")
+                counts[at], kind[at] = total, np.where(total > 1, 1 + kinds, 0)
+                planes = pa.decompress(row["places"].as_buffer(), 4 * int(before[-1]), "zstd")
+                place = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
                 def per_row(values: np.ndarray, begins: np.ndarray = before[:-1], place: np.ndarray = place) -> np.ndarray:
                     return np.add.reduceat(values[place], begins)
@@ -128,7 +138,7 @@ def coded_texts(docs: DataFrame) -> DataFrame:
                 )
 
     schema = "doc_id long, training boolean, part int, n_tokens long, n_known long, n_rare long, log_shares double, log_next double, new_words long, new_rare long, classes binary"
-    return write_version(listed.drop("times").join(totals, "slice").mapInArrow(code, schema), "coded_texts")
+    return write_version(listed.drop("words", "times").repartition(tasks, "slice").join(totals, "slice").mapInArrow(code, schema), "coded_texts")
 
 
 @dataclass
