@@ -95,7 +95,7 @@ def coded_texts(docs: DataFrame) -> DataFrame:
         F.sum("times").over(same).alias("total"),
         (F.col("slice") == F.min("slice").over(same)).alias("first"),
     )
-    totals = met.repartition(tasks, "slice").groupBy("slice").agg(
+    totals = met.groupBy("slice").agg(
         F.collect_list("at").alias("at"),
         F.collect_list("kind").alias("kind"),
         F.collect_list("total").alias("total"),
@@ -138,7 +138,7 @@ def coded_texts(docs: DataFrame) -> DataFrame:
                 )
 
     schema = "doc_id long, training boolean, part int, n_tokens long, n_known long, n_rare long, log_shares double, log_next double, new_words long, new_rare long, classes binary"
-    return write_version(listed.drop("words", "times").repartition(tasks, "slice").join(totals, "slice").mapInArrow(code, schema), "coded_texts")
+    return write_version(listed.drop("words", "times").join(totals, "slice").mapInArrow(code, schema), "coded_texts")
 
 
 @dataclass
