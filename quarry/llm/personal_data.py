@@ -32,12 +32,13 @@ MIN_TOKEN = 0.7
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+#: A match starts where its digits do, so long runs of digits are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[^0-9]+")
 #: Tokens that may identify someone: they hold a digit.
-_TOKEN = re.compile(r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*")
+_TOKEN = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*")
 _EDGES = "\"'()[]{}<>,.;:!?"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Patterns are in lower case with digits as 0.
@@ -67,7 +68,7 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans of the fixed kinds, by kind and start, in code points with exclusive ends."""
     out = [("email", a, b) for a, b in emails(text)]
-    out += [("ip", *m.span()) for m in _IP.finditer(text) if max(len(p.lstrip("0")) for p in m[0].split(".")) < 4 and max(map(int, m[0].split("."))) <= 255]
+    out += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(n := p.lstrip("0")) < 4 and int(n or 0) <= 255 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         if 13 <= len(digits := _DIGITS.sub("", m[0])) <= 19 and passes_luhn(digits):
             out.append(("card", *m.span()))
