@@ -35,10 +35,12 @@ FREQUENT_SHARE = 0.01
 CELL = 256
 #: Rounds that link each document to its likeliest partner in another group, before all pairs between groups are searched.
 BEST_ROUNDS = 2
+#: Rows of meeting places that a task takes up at once.
+ROWS_HELD = 2048
 #: Points in a leaf of a tree.
 LEAF = 16
 #: Counts as one byte: exact up to 200, then rounded up by 12 % at most, which keeps every bound.
-COUNTS = np.r_[np.arange(201), np.ceil(200 * 1.12 ** np.arange(1, 55)), 1 << 62].astype(np.int64)
+COUNTS = np.r_[np.arange(201), np.ceil(200 * 1.12 ** np.arange(1, 55)), 1 << 30].astype(np.int32)
 
 
 def shingle_sets(texts: Texts, size: int, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -219,8 +221,8 @@ def candidate_pairs(points: DataFrame, places: DataFrame, percent: int, best: bo
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: pa.Table | None = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
+        for part in (batch.slice(at, ROWS_HELD) for batch in batches for at in range(0, batch.num_rows, ROWS_HELD)):
+            table = pa.Table.from_batches([part])
             waiting = pa.concat_tables([waiting, table]) if waiting is not None else table
             last = [waiting[c][-1].as_py() for c in ("key", "low", "high")]
             same = [pa.compute.equal(waiting[c], value) for c, value in zip(("key", "low", "high"), last, strict=True)]
