@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
-    LinearSVC,
     LogisticRegression,
     RandomForestClassifier,
 )
@@ -25,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import profiling
+from quarry.operators.hinge_grid import hinge_weights, search_hinge_grid
 from quarry.operators.logistic_grid import fit_logistic_grid, held_out_scores, log_grid
 from quarry.operators.metrics import binary_metrics, roc_auc
 from quarry.operators.neighbors import knn_join
 from quarry.operators.relational import global_rank, union_all
+from quarry.operators.tree_grid import GRIDS, search_tree_grids, tree_scores
 from quarry.session import write_version
 from quarry.sources.schemas import TABLE_SCHEMAS
 from quarry.sources.tables import load_table, stored_table
@@ -57,6 +58,11 @@ CUSTOMER_COLUMNS = [
     "TechSupport", "StreamingTV", "StreamingMovies", "Contract", "PaperlessBilling", "PaymentMethod",
     "MonthlyCharges", "TotalCharges", "Churn",
 ]
+SVM_CS = [0.01, 0.02, 0.03, 0.04, 0.05, 0.06]
+BASE_SETTINGS = {
+    "knn": "k=5", "decision_tree": "max_depth=10", "random_forest": "trees=100",
+    "linear_svm": "C=0.025", "logistic": "C=1", "boosted_trees": "rounds=100",
+}
 TEST_SHARE = 0.3
 #: Candidate thresholds of a tree split; more than the distinct months of tenure, so each is one.
 TREE_BINS = 128
@@ -366,16 +372,14 @@ def boosted_trees_model(train: DataFrame, rounds: int = 100, max_depth: int = 2,
     return est.fit(_training_vectors(train))
 
 
-def linear_svm_scores(train: DataFrame, test: DataFrame, c: float = 0.025, max_iter: int = 100) -> DataFrame:
+def linear_svm_scores(train: DataFrame, test: DataFrame, c: float = 0.025) -> DataFrame:
     """Hinge-loss linear SVM, with probabilities from a logistic fit on the training margins."""
-    n = train.count()
-    svm = LinearSVC(
-        featuresCol="fv", labelCol="label", regParam=1.0 / (c * n), standardization=False, maxIter=max_iter
-    ).fit(_training_vectors(train))
-    margin = vector_to_array("rawPrediction")[1]
+    weights = F.array(*map(F.lit, hinge_weights(train, "customerID", c)))
+    products = F.zip_with(F.concat("features", F.array(F.lit(1.0))), weights, lambda x, w: x * w)
+    margin = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
     def margins(df: DataFrame) -> DataFrame:
-        return svm.transform(_vectors(df)).select("customerID", "label", array_to_vector(F.array(margin)).alias("m"))
+        return df.select("customerID", "label", array_to_vector(F.array(margin)).alias("m"))
 
     platt = LogisticRegression(featuresCol="m", labelCol="label", regParam=0.0, maxIter=100).fit(margins(train))
     scored = platt.transform(margins(test))
@@ -385,6 +389,56 @@ def linear_svm_scores(train: DataFrame, test: DataFrame, c: float = 0.025, max_i
     )
 
 
+def tuned_settings(folded: DataFrame, tree_grids: dict[str, dict[str, list[float]]] | None = None, svm_cs: list[float] | None = None) -> DataFrame:
+    """Best setting of the tree, forest, SVM and boosting models by cross-validated accuracy.
+
+    Ties go to the first setting in grid order. Returns ``model``, ``best_params``
+    as text, ``values`` of the setting, and ``cv_accuracy``.
+    """
+    tree_grids, svm_cs = tree_grids or GRIDS, svm_cs or SVM_CS
+    trees = write_version(search_tree_grids(folded, "customerID", tree_grids), "churn_tree_grid")
+    svm = search_hinge_grid(folded, "customerID", svm_cs)
+    every = trees.unionByName(svm.select(F.lit("linear_svm").alias("family"), "place", F.array("c").alias("values"), "cv_accuracy"))
+    # Mean accuracies that differ by rounding alone are equal.
+    rank = F.struct(F.round("cv_accuracy", 12), -F.col("place"))
+    best = every.groupBy("family").agg(F.max_by(F.struct("values", "cv_accuracy"), rank).alias("best"))
+    names = {family: list(grid) for family, grid in tree_grids.items()} | {"linear_svm": ["C"]}
+    labels = F.create_map(*[x for family, own in names.items() for x in (F.lit(family), F.array(*map(F.lit, own)))])
+    number = lambda v: F.regexp_replace(F.round(v, 6).cast("string"), r"\.0$", "")
+    text = F.array_join(F.zip_with(labels[F.col("family")], "best.values", lambda name, v: F.concat(name, F.lit("="), number(v))), ", ")
+    return every.sparkSession.createDataFrame(
+        best.select(F.concat("family", F.lit("_churn")).alias("model"), text.alias("best_params"), "best.values", "best.cv_accuracy").collect(),
+        "model string, best_params string, values array<double>, cv_accuracy double",
+    )
+
+
+def compare_models(features: DataFrame, settings: DataFrame | None = None) -> DataFrame:
+    """Test-set metrics of the six models, with their base settings and with tuned ones, and the setting of each.
+
+    ``settings`` are those of ``tuned_settings``, searched for if not given.
+    """
+    train, test = split_features(features)
+    folded = write_version(train.join(stratified_folds(features).select("customerID", "fold"), "customerID"), "churn_folds")
+    chosen = {r["model"].removesuffix("_churn"): r for r in (settings or tuned_settings(folded)).collect()}
+    best_k = int(knn_grid_search(folded, 34).filter("chosen").first()["k"])
+    best_c = float(logistic_cv(folded).filter("chosen").first()["c"])
+    runs = {
+        ("knn", "tuned", f"k={best_k}"): knn_scores(train, test, best_k),
+        ("logistic", "tuned", f"C={best_c:.6g}"): _scored(logistic_model(train, c=best_c), test),
+        ("linear_svm", "tuned", chosen["linear_svm"]["best_params"]): linear_svm_scores(train, test, chosen["linear_svm"]["values"][0]),
+    }
+    for family in GRIDS:
+        scores = tree_scores(train, test, "customerID", family, chosen[family]["values"])
+        runs[family, "tuned", chosen[family]["best_params"]] = scores.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+    for name, scores in base_model_scores(train, test).items():
+        runs[name, "base", BASE_SETTINGS[name]] = scores
+    parts = []
+    for (name, stage, setting), scores in runs.items():
+        metrics = binary_metrics(write_version(scores, f"churn_scores_{name}_{stage}"))
+        parts.append(metrics.select(F.lit(f"{name}_churn").alias("model"), F.lit(stage).alias("stage"), F.lit(setting).alias("setting"), "*"))
+    return write_version(union_all(*parts), "churn_model_comparison")
+
+
 def base_model_scores(train: DataFrame, test: DataFrame) -> dict[str, DataFrame]:
     """Test-set scores of the six base classifiers."""
     return {
@@ -531,36 +585,27 @@ def logistic_cv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn study end to end: clean, profile, encode, split, fit, tune and compare.
 
-    Writes the clean table and its profiles, fits the six base classifiers,
-    tunes the neighbour count (``knn_grid_search``) and the logistic C
-    (``logistic_cv``), and returns test-set metrics per (model, stage) with
-    the setting used.
+    Writes the clean table and its profiles, and returns the test-set metrics of
+    six classifiers before and after tuning, with the settings used.
     """
     clean, repairs = churn_data_prep(load_table(spark, data_dir, "telecom_users"))
     clean = write_version(clean, "telecom_users_clean")
     write_version(repairs, "telecom_charge_repairs")
     write_version(profiling.describe_numeric(clean, DESCRIBED_NUMERIC), "telecom_numeric_profile")
     write_version(churn_rate_spread(churn_rate_by_level(clean)), "telecom_churn_rate_spread")
-    features = write_version(churn_features(clean), "churn_features")
-    train, test = split_features(features)
-    folded = write_version(train.join(stratified_folds(features).select("customerID", "fold"), "customerID"), "churn_folds")
-    best_k = knn_grid_search(folded, 34).filter("chosen").first()["k"]
-    best_c = logistic_cv(folded).filter("chosen").first()["c"]
-    runs = {("knn", "tuned", f"k={best_k}"): knn_scores(train, test, int(best_k)),
-            ("logistic", "tuned", f"C={best_c:.6g}"): _scored(logistic_model(train, c=float(best_c)), test)}
-    base_settings = {"knn": "k=5", "decision_tree": "max_depth=10", "random_forest": "trees=100",
-                     "linear_svm": "C=0.025", "logistic": "C=1", "boosted_trees": "rounds=100"}
-    for name, scores in base_model_scores(train, test).items():
-        runs[(name, "base", base_settings[name])] = scores
-    parts = []
-    for (name, stage, setting), scores in runs.items():
-        scored = write_version(scores, f"churn_scores_{name}_{stage}")
-        parts.append(
-            binary_metrics(scored).select(
-                F.lit(name).alias("model"), F.lit(stage).alias("stage"), F.lit(setting).alias("setting"), "*"
-            )
-        )
-    return write_version(union_all(*parts), "churn_model_comparison")
+    return compare_models(write_version(churn_features(clean), "churn_features"))
+
+
+def grid_search_churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best settings of the tree, forest, SVM and boosting models."""
+    features = _features(spark, data_dir)
+    folded = write_version(features.join(stratified_folds(features).select("customerID", "fold"), "customerID"), "churn_folds")
+    return tuned_settings(folded).drop("values")
+
+
+def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-set metrics of the six models before and after tuning."""
+    return compare_models(_features(spark, data_dir)).drop("setting")
 
 
 def decision_tree_churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
