@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.contracts import table_contract
+from quarry.operators.model_store import ModelStore
 from quarry.operators.neighbors import knn_join
 from quarry.operators.relational import BROADCAST_ROW_LIMIT, join_dimension, semi_join, top_k_per_group, union_all
 from quarry.session import artefact_path, write_version
@@ -410,10 +411,42 @@ def recommend_from_lines(
     return write_version(recs, f"{mode}_recommendations")
 
 
+def recommend_from_store(
+    lines: DataFrame, mode: str, root: str, k: int = 10, users: int | Sequence[int] | DataFrame | None = None
+) -> tuple[DataFrame, bool, bool]:
+    """``recommend_from_lines`` with the model that ``root`` holds for these lines.
+
+    Product features are computed and neighbours searched only if no earlier run
+    has stored them, neighbours in lists of ``k`` or more. Also returns whether each
+    of the two was done.
+    """
+    store = ModelStore(lines, root, mode)
+    features, trained = store.load_or_make("features", lambda: product_features(lines))
+    neighbors, searched = store.longest_enough("neighbors", k, lambda: product_neighbors(features, k))
+    return recommend_from_lines(lines, mode, k, users, neighbors), trained, searched
+
+
+def recommender_runs(runs: Sequence[tuple[str, int, DataFrame]], root: str) -> DataFrame:
+    """Recommendations by several runs over one model store; one row about each run.
+
+    A run is a mode, a length of lists and the prepared lines. 'train' holds each
+    user's last order back; 'inference' learns from all lines.
+    """
+    rows = []
+    for number, (mode, k, prepared) in enumerate(runs, start=1):
+        lines = train_rows(prepared) if mode == "train" else prepared
+        recs, trained, searched = recommend_from_store(lines, mode, root, k)
+        facts = {"run": number, "mode": mode, "k": k, "trained": trained, "searched": searched}
+        numbers = [F.countDistinct("user_id").alias("users"), F.count(F.lit(1)).alias("recommendations"), F.avg("score").alias("mean_score")]
+        rows.append(recs.agg(*numbers).select(*[F.lit(v).alias(c) for c, v in facts.items()], "users", "recommendations", "mean_score"))
+    return union_all(*rows)
+
+
 def recommend_for_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommendations for the users of the latest order batch, from every kept line of the order store."""
+    """Recommendations for the users of the latest order batch, by the stored model of the order store if there is one."""
     users = load_table(spark, data_dir, "transaction_updates").select("user_id").distinct()
-    return recommend_from_lines(prepare_baskets(*_inputs(spark, data_dir)), "inference", users=users)
+    lines = write_version(prepare_baskets(*_inputs(spark, data_dir)), "inference_lines")
+    return recommend_from_store(lines, "inference", artefact_path(spark, "recommender"), users=users)[0]
 
 
 def next_basket_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from quarry.session import new_version_path
 from quarry.sources.schemas import TABLE_SCHEMAS
 
 
@@ -46,6 +48,26 @@ def csv_scan(
     return df.drop(drop_index) if drop_index else df
 
 
+def load_delivery(spark: SparkSession, path: str, schema: StructType, table: str, file_format: str = "csv") -> DataFrame:
+    """All records of delivered CSV files with headers, or of JSON lines, stored as a table.
+
+    A record is damaged if a value doesn't fit its type or, in CSV, if it has too few
+    or too many fields. Damaged records keep only their text, in ``raw``, which is
+    null in sound ones. The two kinds are stored apart, under ``damaged=true`` and
+    ``damaged=false``. The files are read once, and always with all columns, since
+    a record's damage may lie in a column that a query doesn't ask for.
+    """
+    raw = StructField("raw", StringType(), True)
+    reader = spark.read.schema(StructType([*schema, raw])).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "raw")
+    records = reader.option("header", True).option("columnPruning", False).csv(path) if file_format == "csv" else reader.json(path)
+    damaged = F.col("raw").isNotNull()
+    kept = records.select(*[F.when(~damaged, F.col(c)).alias(c) for c in schema.names], "raw", damaged.alias("damaged"))
+    target = new_version_path(spark, table)
+    kept.write.partitionBy("damaged").parquet(target)
+    stored = StructType([*schema, raw, StructField("damaged", StringType(), True)])
+    return spark.read.schema(stored).parquet(target).drop("damaged")
+
+
 def json_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Landed JSON files (one document per line) with a declared nested schema."""
     return spark.read.schema(schema).json(path)
