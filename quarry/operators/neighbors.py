@@ -219,11 +219,13 @@ def knn_within(
     codes_col: str | None = None,
     code_penalty: float = 2.0,
     payload: Sequence[str] = (),
+    overlapping: bool = False,
 ) -> DataFrame:
     """The ``k`` nearest corpus rows of each query among those sharing its ``group_col`` value.
 
     Each group is one task, so groups must be bounded by the caller (the
-    approximate search uses slices of a fixed row count).
+    approximate search uses tree leaves of a bounded row count). With ``overlapping``
+    groups, a pair that meets in several of them counts once.
     """
     ship_library(queries.sparkSession)
     width, code_width = _widths(queries, vec_col, codes_col)
@@ -232,7 +234,8 @@ def knn_within(
     fn = _local_top_k(schema, k, id_col, vec_col, codes_col, code_penalty, None, payload, width, code_width)
     q = queries.select(group_col, *[F.col(c).alias(c) for c in cols]).groupBy(group_col)
     c = corpus.select(group_col, *[F.col(x).alias(x) for x in [*cols, *payload]]).groupBy(group_col)
-    return _merge_top_k(q.cogroup(c).applyInPandas(fn, schema), k, payload)
+    partial = q.cogroup(c).applyInPandas(fn, schema)
+    return _merge_top_k(partial.dropDuplicates(["query_id", "neighbor_id"]) if overlapping else partial, k, payload)
 
 
 def distance_sums_by_group(
