@@ -76,12 +76,16 @@ def months_spanned(start: Column | str, end: Column | str, month_ends_only: bool
     ).otherwise(F.array().cast("array<date>"))
 
 
-def bucketize(value: Column | str, edges: Sequence[float], labels: Sequence[str]) -> Column:
-    """Left-closed bands: below ``edges[0]`` gets ``labels[0]``, and so on; NULL stays NULL."""
+def bucketize(value: Column | str, edges: Sequence[float], labels: Sequence[str], right: bool = False) -> Column:
+    """Bands between edges: below ``edges[0]`` gets ``labels[0]``, and so on; NULL stays NULL.
+
+    A value on an edge belongs to the band above it, or with ``right`` to the one below.
+    """
     v = col_(value)
     expr = None
     for edge, label in zip(edges, labels):
-        expr = F.when(v < edge, label) if expr is None else expr.when(v < edge, label)
+        inside = v <= edge if right else v < edge
+        expr = F.when(inside, label) if expr is None else expr.when(inside, label)
     return expr.when(v.isNotNull(), labels[len(edges)])
 
 
