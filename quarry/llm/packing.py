@@ -3,8 +3,9 @@
 Windows as full as the text allows waste little compute in training. Long
 documents fill windows of their own; what is left of them, and short documents,
 are spread over the fewest windows whose sums the Karmarkar-Karp method can
-keep within the capacity. Each task packs the documents it has read, in blocks
-of bounded size, so nothing is shuffled.
+keep within the capacity. Where pieces are too much alike to fill windows, as
+with documents of one length, they are cut smaller. Each task packs the
+documents it has read, in blocks of bounded size, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ CAPACITY = 2048
 PIECE = 512
 #: Pieces that are balanced together.
 BLOCK = 1024
+#: Share of windows beyond the least possible number from which pieces are cut smaller, and the size at which cutting ends.
+SPARE = 0.01
+LEAST_PIECE = 16
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -73,14 +77,33 @@ def balanced_groups(sizes: np.ndarray, groups: int) -> list[list[int]]:
     return out
 
 
-def fitting_groups(sizes: np.ndarray, capacity: int) -> list[list[int]]:
-    """The balanced groups for the first group count at which none exceeds ``capacity``."""
+def fitting_groups(sizes: np.ndarray, capacity: int, most: int | None = None) -> list[list[int]] | None:
+    """The balanced groups for the first group count at which none exceeds ``capacity``; none if that takes over ``most``."""
     groups = max(1, -(-int(sizes.sum()) // capacity))
-    while True:
+    while most is None or groups <= most:
         found = balanced_groups(sizes, groups)
         if max(int(sizes[g].sum()) for g in found) <= capacity:
             return found
         groups += 1
+    return None
+
+
+def cut_to_fit(sizes: np.ndarray, capacity: int, piece: int) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
+    """Owner and size of the parts that the given pieces are cut into, and groups of parts with little room left.
+
+    Pieces stay whole if they fit nearly the least number of groups. Otherwise
+    the longest allowed part is halved until they do.
+    """
+    most = int((1 + SPARE) * -(-int(sizes.sum()) // capacity)) + 1
+    owner, parts = np.arange(len(sizes)), sizes
+    while piece > LEAST_PIECE and (groups := fitting_groups(parts, capacity, most)) is None:
+        piece //= 2
+        number = -(-sizes // piece)
+        owner = np.repeat(np.arange(len(sizes)), number)
+        last = np.cumsum(number) - 1
+        parts = np.full(len(owner), piece, np.int64)
+        parts[last] = sizes - (number - 1) * piece
+    return owner, parts, groups if piece > LEAST_PIECE else fitting_groups(parts, capacity)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY, piece: int = PIECE, with_ids: bool = False) -> DataFrame:
@@ -108,14 +131,21 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
             return pa.RecordBatch.from_pydict(columns)
 
         def placed(waiting: list[tuple]) -> pa.RecordBatch:
-            places = [(0, 0)] * len(waiting)
-            for group in fitting_groups(np.array([len(p[2]) for p in waiting]), capacity):
+            owner, sizes, groups = cut_to_fit(np.array([len(p[2]) for p in waiting]), capacity, piece)
+            before = np.cumsum(sizes) - sizes
+            before -= before[np.searchsorted(owner, owner)]
+            parts = []
+            for k, a, size in zip(owner.tolist(), before.tolist(), sizes.tolist(), strict=True):
+                doc, start, ids, total = waiting[k]
+                parts.append((doc, start + a, ids[a : a + size], total))
+            places = [(0, 0)] * len(parts)
+            for group in groups:
                 if group:
                     sequence, offset = next(numbers), 0
                     for k in group:
                         places[k] = sequence, offset
-                        offset += len(waiting[k][2])
-            return rows(waiting, places)
+                        offset += len(parts[k][2])
+            return rows(parts, places)
 
         waiting: list[tuple] = []
         for part in slices(batches, limit=1 << 21):
