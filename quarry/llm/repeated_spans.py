@@ -11,6 +11,7 @@ strings, until these are unique or have reached the full length.
 
 from __future__ import annotations
 
+import copy
 import hashlib
 from collections.abc import Iterator
 
@@ -25,6 +26,8 @@ from quarry.session import ship_library, write_version
 LENGTH, ANCHOR = 100, 25
 #: Windows that share a sorted string in each round after the first; the string then has ``LENGTH + 1`` less this many bytes.
 STEPS = (19, 5, 1)
+#: Bytes of text whose anchors are sought at once; their places take the low 26 bits of a hash.
+SEGMENT = 1 << 22
 _PLACE = np.uint64((1 << 26) - 1)
 #: Stands for a null document id while sorting.
 _NAMELESS = -(1 << 63)
@@ -55,6 +58,15 @@ def anchors(texts: Texts) -> dict[str, np.ndarray]:
     return {"at": at[cuts[:-1]][keep], "first": cuts[:-1][keep], "last": cuts[1:][keep] - 1}
 
 
+def segments(texts: Texts, size: int) -> Iterator[tuple[int, Texts]]:
+    """The texts in parts of ``size`` windows, each with its first byte; parts overlap so that no window is cut."""
+    for begin in range(0, len(texts.bytes), size):
+        part = copy.copy(texts)
+        part.bytes = texts.bytes[begin : begin + size + LENGTH - 1]
+        part.offsets = np.clip(texts.offsets - begin, 0, len(part.bytes))
+        yield begin, part
+
+
 def names(texts: Texts, at: np.ndarray, first: np.ndarray, last: np.ndarray, step: int) -> dict[str, np.ndarray]:
     """Names of the string that the windows of a block share, and of all their bytes.
 
@@ -120,16 +132,18 @@ def _split(doc: np.ndarray, place: np.ndarray, contexts: Texts, low: np.ndarray,
 ROWS = "doc long, place long, low long, high long"
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
+def repeated_runs(docs: DataFrame, segment: int = SEGMENT) -> DataFrame:
     """``doc``, ``start`` and ``end`` of byte runs made of strings that occur earlier; runs may overlap."""
 
     def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            texts = Texts(part["text"])
-            found = anchors(texts)
-            at, owner = found["at"], np.searchsorted(texts.offsets, found["at"], "right") - 1
-            doc = part["doc"].to_numpy()[owner]
-            yield _thinned({"doc": doc, "place": at - texts.offsets[owner], "low": at - found["last"], "high": at - found["first"], **names(texts, **found, step=LENGTH - ANCHOR + 1)})
+            whole = Texts(part["text"])
+            for begin, texts in segments(whole, segment):
+                found = anchors(texts)
+                at, owner = found["at"], np.searchsorted(texts.offsets, found["at"], "right") - 1
+                place = begin + at - whole.offsets[owner]
+                doc = part["doc"].to_numpy()[owner]
+                yield _thinned({"doc": doc, "place": place, "low": at - found["last"], "high": at - found["first"], **names(texts, **found, step=LENGTH - ANCHOR + 1)})
 
     found = write_version(sorted_out(docs.mapInArrow(anchor_rows, ROWS + ", string long, around long, known boolean")), "repeated_anchors")
     runs = [found.filter("repeated").select(*ROWS.replace(" long", "").split(", "))]
@@ -178,7 +192,7 @@ def merged(runs: np.ndarray) -> np.ndarray:
     return np.stack([runs[new, 0], reach[np.r_[np.flatnonzero(new)[1:] - 1, len(runs) - 1]]], axis=1)
 
 
-def remove_repeated_spans(docs: DataFrame, with_text: bool = True) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, with_text: bool = True, segment: int = SEGMENT) -> DataFrame:
     """Every document without the bytes of strings of 100 bytes that also start earlier.
 
     Earlier means a smaller ``doc_id``, null ids first, or an earlier start in
@@ -186,10 +200,11 @@ def remove_repeated_spans(docs: DataFrame, with_text: bool = True) -> DataFrame:
     byte runs, ``kept_sha256`` is the digest of the rest, and ``kept`` is the rest itself,
     which may cut a character. Null texts are empty. Rows that share a
     ``doc_id`` count as one document; if their texts differ, each loses the runs of all.
+    Texts are searched in parts of ``segment`` bytes, which bounds memory and leaves the result as it is.
     """
     ship_library(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NAMELESS)).alias("doc"), "text")
-    runs = repeated_runs(docs).groupBy(F.col("doc").alias("owner")).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
+    runs = repeated_runs(docs, segment).groupBy(F.col("doc").alias("owner")).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

@@ -113,7 +113,8 @@ def test_piece_counts_equal_the_tokenizers_library(documents):
     assert Counter((r.doc_id, r.n_tokens) for r in unigram_counts.count_tokens(documents, path).collect()) == want
 
 
-def test_repeated_strings_are_removed_but_for_the_first(spark):
+@pytest.mark.parametrize("segment", [repeated_spans.SEGMENT, 130])
+def test_repeated_strings_are_removed_but_for_the_first(spark, segment):
     """Texts around the limit of 100 bytes, periodic ones, and copies with a byte inserted or changed."""
     rng = np.random.default_rng(7)
     base = "".join(rng.choice(list("abc "), 400))
@@ -131,7 +132,7 @@ def test_repeated_strings_are_removed_but_for_the_first(spark):
         runs = int((covered[:-1] & ~np.r_[False, covered[:-2]]).sum()) if data else 0
         want[k, len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest()] += 1
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = repeated_spans.remove_repeated_spans(docs)
+    got = repeated_spans.remove_repeated_spans(docs, segment=segment)
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got.collect()) == want
 
 
@@ -318,6 +319,16 @@ def test_differencing_balances_groups():
     assert all(sizes[g].sum() <= 2048 for g in packing.fitting_groups(sizes, 2048))
 
 
+@pytest.mark.parametrize("length", [1, 400, 420, 470, 512])
+def test_documents_of_one_length_leave_little_padding(length):
+    sizes = np.full(packing.BLOCK, length)
+    owner, parts, groups = packing.cut_to_fit(sizes, packing.CAPACITY, packing.PIECE)
+    assert np.bincount(owner, parts).tolist() == sizes.tolist()
+    assert sorted(k for g in groups for k in g) == list(range(len(parts)))
+    assert all(parts[g].sum() <= packing.CAPACITY for g in groups)
+    assert (len(groups) - 1) * packing.CAPACITY < 1.02 * sizes.sum()
+
+
 def test_encoder_cuts_texts_only_where_tokens_end():
     from tokenizers import Tokenizer
 
