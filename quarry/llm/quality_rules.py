@@ -9,7 +9,9 @@ Copies of one document also repeat lines, but are no boilerplate: one copy must
 survive until duplicates are removed. A group of copies therefore counts as one
 document. How many copies a document has is read from a sample of its shingles:
 nearly all shingles of a copy occur in the other copies too, while a page that
-shares only a template, however long, has shingles of its own.
+shares only a template has shingles of its own. Where these are few, because the
+page is nearly all template, its other lines tell: they are new throughout, while
+an edited copy changes a few words of lines that the other copies have too.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ LEFT_SHARE = 0.5
 SHINGLE = 3
 SAMPLE = 64
 OWN_SHARE = 0.15
+#: Shingles of its own that a copy may have for each word outside its frequent lines.
+NEW_SHARE = 0.75
 
 SYMBOLS = b"#*$%&|<>"
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -106,26 +110,33 @@ def lines_of(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(split, "row long, host string, line_no long, line long, words long, first boolean")
 
 
-def copies_of(rows: DataFrame) -> DataFrame:
+def copies_of(rows: DataFrame, framed: DataFrame) -> DataFrame:
     """``row`` and number of ``copies``, itself included, of the documents that have copies in their host.
 
+    ``framed`` holds the ``row`` of each document with frequent lines and their words, ``in_frame``.
+
     The sample holds the smallest hashes, so copies sample the same shingles.
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            hashes, owner = shingle_sets(Texts(part["text"]), SHINGLE, np.zeros(0, np.uint64))
+            texts = Texts(part["text"])
+            words = per_text(texts.words()[2], len(texts))
+            hashes, owner = shingle_sets(texts, SHINGLE, np.zeros(0, np.uint64))
             n = np.bincount(owner, minlength=part.num_rows)
             size = np.minimum(n, SAMPLE)
             chosen = hashes[ragged(np.cumsum(n) - n, size)]
             text = np.repeat(np.arange(part.num_rows), size)
-            yield pa.RecordBatch.from_pydict({"row": part["row"].take(pa.array(text)), "size": size[text], "shingle": (chosen ^ part["salt"].to_numpy().view(np.uint64)[text]).view(np.int64)})
+            yield pa.RecordBatch.from_pydict({"row": part["row"].take(pa.array(text)), "size": size[text], "shingles": n[text], "in_text": words[text], "shingle": (chosen ^ part["salt"].to_numpy().view(np.uint64)[text]).view(np.int64)})
 
-    sampled = rows.select("row", F.xxhash64("host").alias("salt"), "text").mapInArrow(sample, "row long, size long, shingle long")
+    sampled = rows.select("row", F.xxhash64("host").alias("salt"), "text").mapInArrow(sample, "row long, size long, shingles long, in_text long, shingle long")
     shared = sampled.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).filter("documents > 1")
-    counts = sampled.join(shared, "shingle").groupBy("row", "size").agg(F.array_sort(F.collect_set(F.struct("documents", "shingle"))).alias("shared"))
-    place = F.floor(OWN_SHARE * F.col("size")) - (F.col("size") - F.size("shared"))
-    return counts.filter(place >= 0).select("row", F.get("shared", place.cast("int"))["documents"].alias("copies"))
+    counts = sampled.join(shared, "shingle").groupBy("row", "size", "shingles", "in_text").agg(F.array_sort(F.collect_set(F.struct("documents", "shingle"))).alias("shared"))
+    own = F.col("size") - F.size("shared")
+    place = F.floor(OWN_SHARE * F.col("size")) - own
+    edited = own * F.col("shingles") <= NEW_SHARE * F.col("size") * (F.col("in_text") - F.col("in_frame"))
+    copies = counts.filter(place >= 0).join(framed, "row").filter((own == 0) | edited)
+    return copies.select("row", F.get("shared", place.cast("int"))["documents"].alias("copies"))
 
 
 def frequent_lines(rows: DataFrame) -> DataFrame:
@@ -138,8 +149,9 @@ def frequent_lines(rows: DataFrame) -> DataFrame:
     often = lines.filter("first").groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).filter(F.col("documents") >= MIN_DOCUMENTS)
     often = often.join(hosts, "host").filter("documents >= least").select("host", "line", "least")
     found = write_version(lines.join(often, ["host", "line"]), "frequent_lines")
+    framed = found.groupBy("row", "line_no").agg(F.max("words").alias("words")).groupBy("row").agg(F.sum("words").alias("in_frame"))
     one = 1 / F.coalesce("copies", F.lit(1))
-    distinct = found.filter("first").join(copies_of(rows), "row", "left").groupBy("host", "line", "least").agg(F.sum(one).alias("documents"))
+    distinct = found.filter("first").join(copies_of(rows, framed), "row", "left").groupBy("host", "line", "least").agg(F.sum(one).alias("documents"))
     boilerplate = distinct.filter(F.round("documents", 6) >= F.col("least"))
     return found.join(boilerplate.select("host", "line"), ["host", "line"], "left_semi").select("row", "line_no", "words")
 

@@ -77,7 +77,7 @@ def test_lines_that_a_host_repeats_deplete_documents_but_copies_do_not(spark):
     assert cleaned[3] == words(3, 160) and cleaned[105] == rows[25][1]
 
 
-@pytest.mark.parametrize("own", [30, 60, 600])
+@pytest.mark.parametrize("own", [5, 10, 12, 13, 30, 60, 600])
 def test_templates_of_several_lines_are_no_copies(spark, own):
     """Made-up pages with eight template lines of 15 words, some of them copies of one page, and near copies of another text."""
     words = lambda seed, n: " ".join(f"w{seed}x{k}" for k in range(n))
