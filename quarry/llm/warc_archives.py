@@ -1,11 +1,12 @@
 """Web archives packaged as ZIP files, read by range without extraction.
 
-A package holds a WARC file and its index as stored members, so every record
+A package holds WARC files and their indexes as stored members, so every record
 can be read with one range request: the reader parses the central directory
-(the ZIP64 one where sizes or counts need it), finds the members, and adds the
-offsets of the index to the place of the archive. Records are gzip members of
-their own. Of pages with equal payloads one is archived in full, the others are
-revisit records that refer to it.
+(the ZIP64 one where sizes or counts need it), finds the members under
+``archive/`` and ``indexes/``, and adds the offsets of an index to the place of
+its archive. Indexes are CDXJ lines, plain or gzipped, and records are gzip
+members of their own or plain. Of pages with equal payloads one is archived in
+full, the others are revisit records that refer to it.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-import io
 import json
 import struct
 import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,10 +31,14 @@ from pyspark.sql import functions as F
 from quarry.llm.texts import slices
 from quarry.session import new_version_path, ship_library, write_version
 
-ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
+ARCHIVES, INDEXES = "archive/", "indexes/"
+ARCHIVE, INDEX = "data.warc.gz", "index.cdx"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Bytes of index, and of records, read at once.
 READ_BYTES = 8 << 20
+#: Index entries that are sorted by place before their records are read, and unwanted bytes between two that share a request.
+ENTRIES = 100_000
+GAP = 1 << 16
 
 
 def payload_digest(payload: bytes) -> str:
@@ -59,13 +65,32 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n", 4, mtime=0)
 
 
+def _headers(lines: bytes) -> dict[str, str]:
+    """Header fields by name in lower case; the first line is no field."""
+    fields = (line.partition(":") for line in lines.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in fields}
+
+
 def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
-    """WARC headers, HTTP headers and payload of one gzip member."""
-    raw = zlib.decompress(data, 31)
+    """WARC headers, HTTP headers and payload of one record; a record without an HTTP message is all payload."""
+    raw = zlib.decompress(data, 31) if data[:2] == b"\x1f\x8b" else data
     head, _, rest = raw.partition(b"\r\n\r\n")
-    warc = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[: int(warc["Content-Length"])].partition(b"\r\n\r\n")
-    return warc, dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:]), payload
+    warc = _headers(head)
+    block = rest[: int(warc["content-length"])]
+    if not block.startswith(b"HTTP/"):
+        return warc, {}, block
+    http, _, payload = block.partition(b"\r\n\r\n")
+    return warc, _headers(http), payload
+
+
+def url_key(url: str) -> str:
+    """The key by which indexes are sorted: host names from the top level down, then the path; a malformed URL is its own key."""
+    try:
+        parts = urlsplit(url)
+    except ValueError:
+        return url
+    host = ",".join(reversed(parts.netloc.lower().split(".")))
+    return f"{host}){parts.path or '/'}{'?' + parts.query if parts.query else ''}"
 
 
 class ZipPackage:
@@ -116,49 +141,61 @@ class ZipPackage:
         return at + 30 + name + extra
 
     def lines(self, member: str) -> Iterator[bytes]:
-        """Lines of a stored text member, read in bounded ranges."""
+        """Lines of a stored text member, plain or gzipped, read in bounded ranges."""
         at, left, rest = self.start(member), self.members[member][1], b""
+        unpack = zlib.decompressobj(31) if member.endswith(".gz") else None
         while left:
             part = self.file.read_at(min(left, READ_BYTES), at)
             at, left = at + len(part), left - len(part)
+            if unpack:
+                plain = [unpack.decompress(part)]
+                while unpack.unused_data:
+                    part, unpack = unpack.unused_data, zlib.decompressobj(31)
+                    plain.append(unpack.decompress(part))
+                part = b"".join(plain)
             *whole, rest = (rest + part).split(b"\n")
             yield from whole
         if rest:
             yield rest
 
-    def records(self) -> Iterator[bytes]:
-        """Each archived record, located by the index; neighbours share a range request."""
-        base, waiting = self.start(ARCHIVE), []
-
-        def read() -> Iterator[bytes]:
-            first = waiting[0][0]
-            data = self.file.read_at(sum(waiting[-1]) - first, base + first)
-            yield from (data[at - first : at - first + length] for at, length in waiting)
+    def entries(self) -> Iterator[tuple[int, int]]:
+        """Place in the package and length of each record that an index lists."""
+        archives = {name.removeprefix(ARCHIVES): self.start(name) for name in self.members if name.startswith(ARCHIVES) and name.endswith((".warc", ".warc.gz"))}
+        for member in self.members:
+            if member.startswith(INDEXES) and member.endswith((".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")):
+                for line in self.lines(member):
+                    if (begin := line.find(b"{")) >= 0 and "offset" in (entry := json.loads(line[begin:])):
+                        yield archives[entry["filename"]] + int(entry["offset"]), int(entry["length"])
 
-        for line in self.lines(INDEX):
-            entry = json.loads(line)
-            waiting.append((entry["offset"], entry["length"]))
-            if sum(waiting[-1]) - waiting[0][0] >= READ_BYTES:
-                yield from read()
-                waiting = []
-        if waiting:
-            yield from read()
+    def records(self) -> Iterator[bytes]:
+        """Each archived record, located by the indexes; neighbours share a range request."""
+        entries = self.entries()
+        while block := sorted(islice(entries, ENTRIES)):
+            begin = 0
+            for k in range(1, len(block) + 1):
+                end = sum(block[k - 1])
+                if k == len(block) or block[k][0] > end + GAP or end - block[begin][0] >= READ_BYTES:
+                    first = block[begin][0]
+                    data = self.file.read_at(end - first, first)
+                    yield from (data[at - first : at - first + length] for at, length in block[begin:k])
+                    begin = k
 
 
 def write_package(path: str, records: Iterator[tuple[int | None, str | None, bytes, int | None]]) -> int:
     """Write one package, record by record; return the number of records."""
     store, inner = fs.FileSystem.from_uri(path)
     store.create_dir(inner.rpartition("/")[0], recursive=True)
-    index, at, n = io.BytesIO(), 0, 0
+    index, at = [], 0
     with store.open_output_stream(inner) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
-        with package.open(ARCHIVE, "w", force_zip64=True) as archive:
+        with package.open(ARCHIVES + ARCHIVE, "w", force_zip64=True) as archive:
             for page_id, url, payload, refers_to in records:
                 record = warc_record(page_id, url, payload, refers_to)
                 archive.write(record)
-                index.write(json.dumps({"id": page_id, "offset": at, "length": len(record)}).encode() + b"\n")
-                at, n = at + len(record), n + 1
-        package.writestr(INDEX, index.getvalue())
-    return n
+                entry = {"url": url or "", "offset": str(at), "length": str(len(record)), "filename": ARCHIVE}
+                index.append(f"{''.join(url_key(url or '').split())} 19700101000000 {json.dumps(entry)}\n".encode())
+                at += len(record)
+        package.writestr(INDEXES + INDEX, b"".join(sorted(index)))
+    return len(index)
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFrame:
@@ -185,39 +222,60 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     return write_version(marked.mapInArrow(write, "path string, records long"), "archive_list")
 
 
+RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, intact boolean, payload binary"
+_RECORDS = pa.schema(
+    [("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
+    + [("record_type", pa.string()), ("refers_to", pa.int64()), ("intact", pa.bool_()), ("payload", pa.binary())]
+)
+
+
+def _page(name: str | None) -> int | None:
+    """The page id in a record's name; records of other writers have none."""
+    found = (name or "").removeprefix("<urn:page:").removesuffix(">")
+    return int(found) if found.lstrip("-").isdecimal() else None
+
+
+def record_row(data: bytes) -> dict:
+    """The row of one record. Size and digest are those of the payload itself, but for revisits, which name them in their headers."""
+    try:
+        warc, http, payload = parse_record(data)
+    except (zlib.error, KeyError, ValueError):
+        return {"intact": False}
+    kind, named = warc.get("warc-type"), warc.get("warc-payload-digest", "")
+    row = {"page_id": _page(warc.get("warc-record-id")), "url": warc.get("warc-target-uri"), "record_type": kind, "refers_to": _page(warc.get("warc-refers-to"))}
+    if kind == "revisit":
+        size = http.get("content-length", "")
+        return row | {"payload_bytes": int(size) if size.isdecimal() else None, "payload_digest": named.removeprefix("sha1:") or None}
+    digest = payload_digest(payload)
+    return row | {"payload_bytes": len(payload), "payload_digest": digest, "intact": named == f"sha1:{digest}" if named.startswith("sha1:") else None, "payload": payload}
+
+
 def read_archives(packages: DataFrame) -> DataFrame:
-    """One row per archived record, from ranges of the packages."""
+    """One row per record that the indexes of the packages in column ``path`` list, with its payload.
+
+    ``intact`` tells whether the payload has the digest that its header names; it
+    is null for revisits, which have no payload, and where no SHA-1 is named. A record
+    that can't be unpacked is a row of nulls that isn't intact.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(path: str) -> Iterator[dict]:
-            for data in ZipPackage(path).records():
-                warc, http, _ = parse_record(data)
-                number = lambda name: int(value) if (value := warc.get(name, "<urn:page:>")[10:-1]) else None
-                yield {
-                    "page_id": number("WARC-Record-ID"),
-                    "payload_bytes": int(http["Content-Length"]),
-                    "payload_digest": warc["WARC-Payload-Digest"].removeprefix("sha1:"),
-                    "record_type": warc["WARC-Type"],
-                    "refers_to": number("WARC-Refers-To"),
-                }
-
-        schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
         for batch in batches:
             for path in batch["path"].to_pylist():
-                found = []
-                for row in rows(path):
-                    found.append(row)
-                    if len(found) == 10_000:
-                        yield pa.RecordBatch.from_pylist(found, schema)
-                        found = []
-                yield pa.RecordBatch.from_pylist(found, schema)
+                found, held = [], 0
+                for data in ZipPackage(path).records():
+                    found.append(record_row(data))
+                    held += len(found[-1].get("payload") or b"") + 100
+                    if held >= READ_BYTES:
+                        yield pa.RecordBatch.from_pylist(found, _RECORDS)
+                        found, held = [], 0
+                yield pa.RecordBatch.from_pylist(found, _RECORDS)
 
     tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    columns = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return packages.select("path").repartitionByRange(tasks, "path").mapInArrow(read, columns)
+    return packages.select("path").repartitionByRange(tasks, "path").mapInArrow(read, RECORDS)
 
 
 def archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and read every record back."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    return read_archives(write_archives(pages, new_version_path(spark, "archives")))
+    records = read_archives(write_archives(pages, new_version_path(spark, "archives")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")

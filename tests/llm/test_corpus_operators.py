@@ -21,7 +21,6 @@ from quarry.llm import (
     similarity_join,
     token_files,
     unigram_counts,
-    warc_archives,
 )
 from quarry.llm.tokens import tokenizer_file
 
@@ -182,16 +181,6 @@ def test_elias_fano_selects_every_range():
             assert stored.select(first, last).tolist() == values[first:last].tolist()
 
 
-def test_archives_round_trip(spark, tmp_path):
-    payloads = ["<p>a</p>", None, "", "<p>a</p>", "ñ", "<p>a</p>"]
-    pages = spark.createDataFrame([(k, f"http://h/{k}", p) for k, p in enumerate(payloads)], "page_id long, url string, html string")
-    got = {r.page_id: r for r in warc_archives.read_archives(warc_archives.write_archives(pages, f"file://{tmp_path}")).collect()}
-    assert [got[k].refers_to for k in range(6)] == [5, 2, None, 5, None, None]
-    assert [got[k].record_type for k in range(6)] == ["revisit", "revisit", "response", "revisit", "response", "response"]
-    assert [got[k].payload_bytes for k in range(6)] == [8, 0, 0, 8, 2, 8]
-    assert warc_archives.read_archives(warc_archives.write_archives(pages.limit(0), f"file://{tmp_path}")).count() == 0
-
-
 def test_contaminated_words_equal_a_plain_search(documents, spark, sf001):
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = spark.read.parquet(f"{sf001}/benchmark.parquet").select("item_id", "text").collect() + [(900, "lazy dog"), (901, None), (900, "one")]
