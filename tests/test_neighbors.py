@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from quarry.operators.neighbors import distance_sums_by_group, knn_join, knn_within
+from quarry.operators.pivot_search import PivotIndex
 
 
 def _points(spark, n=300, seed=3):
@@ -64,3 +65,27 @@ def test_distance_sums(spark):
     for r in sums.itertuples():
         assert r.dist_sum == pytest.approx(d[r.id, fold == r.group].sum())
         assert r.members == (fold == r.group).sum()
+
+
+@pytest.mark.parametrize("exclude", [None, "fold"])
+def test_search_by_pivots_matches_brute_force_with_ties(spark, exclude):
+    df, vec, codes = _points(spark)
+    index = PivotIndex(df, codes_col="codes", block_rows=32, pivots=6)
+    got = index.nearest(df, 7, exclude_col=exclude, payload=["fold"]).toPandas()
+    want, d = _brute(vec, codes, 7, exclude=np.arange(300) % 5 if exclude else None)
+    for i, ids in want.items():
+        rows = got[got.query_id == i].sort_values("rank")
+        assert rows.neighbor_id.tolist() == ids and rows.fold.tolist() == [j % 5 for j in ids]
+        assert np.allclose(rows.distance.to_numpy(), d[i, ids])
+    assert PivotIndex(df.limit(0)).nearest(df, 7).count() == 0
+    assert PivotIndex(df.limit(3)).nearest(df, 7).count() == 900
+
+
+def test_search_by_pivots_skips_most_blocks(spark):
+    """Points along a curve: rows within 1 of a query lie in few of the blocks."""
+    t = np.random.default_rng(4).uniform(0, 1000, 2000)
+    rows = [(i, [float(x), float(50 * np.sin(x / 90)), float(i % 2)]) for i, x in enumerate(t)]
+    index = PivotIndex(spark.createDataFrame(rows, "id long, vec array<double>"), block_rows=50)
+    asked = index.corpus.selectExpr("*", "1.0D as _reach")
+    assert len(index.numbers) == 40
+    assert index.further_blocks(asked).count() < 0.1 * 40 * 2000
