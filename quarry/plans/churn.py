@@ -28,6 +28,7 @@ from quarry.operators.hinge_grid import hinge_weights, search_hinge_grid
 from quarry.operators.logistic_grid import fit_logistic_grid, held_out_scores, log_grid
 from quarry.operators.metrics import binary_metrics, roc_auc
 from quarry.operators.neighbors import knn_join
+from quarry.operators.pivot_search import PivotIndex
 from quarry.operators.relational import global_rank, union_all
 from quarry.operators.tree_grid import GRIDS, search_tree_grids, tree_scores
 from quarry.session import write_version
@@ -69,6 +70,8 @@ TREE_BINS = 128
 #: Partitions of the rows that models are trained on. Sampling in a forest depends on them, whatever the session's settings.
 TRAINING_PARTITIONS = 32
 FOLDS = 5
+#: Customers up to which all pairs are compared to find neighbours.
+ALL_PAIRS_ROWS = 16_384
 
 
 # ---------------------------------------------------------------- cleaning and profiling
@@ -263,11 +266,18 @@ def split_features(features: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- k nearest neighbours
 
 
+def nearest_customers(queries: DataFrame, corpus: DataFrame, k: int, exclude_col: str | None = None) -> DataFrame:
+    """The k nearest customers and their labels. Both ways are exact; sorting into blocks only pays for large tables."""
+    if corpus.count() <= ALL_PAIRS_ROWS:
+        return knn_join(queries, corpus, k, id_col="customerID", vec_col="vec", exclude_col=exclude_col, payload=["nb_label"])
+    return PivotIndex(corpus, id_col="customerID").nearest(queries, k, exclude_col, ["nb_label"])
+
+
 def knn_scores(train: DataFrame, test: DataFrame, k: int = 5) -> DataFrame:
     """Share of churners among each test customer's k nearest training customers."""
     corpus = train.select("customerID", F.col("features").alias("vec"), F.col("label").alias("nb_label"))
     queries = test.select("customerID", F.col("features").alias("vec"))
-    nn = knn_join(queries, corpus, k, id_col="customerID", vec_col="vec", payload=["nb_label"])
+    nn = nearest_customers(queries, corpus, k)
     prob = nn.groupBy(F.col("query_id").alias("customerID")).agg(F.avg("nb_label").alias("probability"))
     return test.select("customerID", "label").join(prob, "customerID").select(
         "customerID", "label", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction")
@@ -282,8 +292,7 @@ def knn_grid_search(folded: DataFrame, max_k: int = 34) -> DataFrame:
     """
     points = folded.select("customerID", F.col("features").alias("vec"), "fold", "label")
     corpus = points.select("customerID", "vec", "fold", F.col("label").alias("nb_label"))
-    nn = knn_join(points.drop("label"), corpus, max_k, id_col="customerID", vec_col="vec",
-                  exclude_col="fold", payload=["nb_label"])
+    nn = nearest_customers(points.drop("label"), corpus, max_k, exclude_col="fold")
     w = Window.partitionBy("query_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
     votes = nn.withColumn("_pos", F.sum("nb_label").over(w)).join(
         points.select(F.col("customerID").alias("query_id"), "fold", "label"), "query_id"
