@@ -62,7 +62,7 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
         head |= {"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile": PROFILE}
     head["Content-Length"] = str(len(block))
     lines = "".join(f"{name}: {value}\r\n" for name, value in head.items())
-    return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n", 4, mtime=0)
+    return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n", 2, mtime=0)
 
 
 def _headers(lines: bytes) -> dict[str, str]:
@@ -250,8 +250,8 @@ def record_row(data: bytes) -> dict:
     return row | {"payload_bytes": len(payload), "payload_digest": digest, "intact": named == f"sha1:{digest}" if named.startswith("sha1:") else None, "payload": payload}
 
 
-def read_archives(packages: DataFrame) -> DataFrame:
-    """One row per record that the indexes of the packages in column ``path`` list, with its payload.
+def read_archives(packages: DataFrame, with_payload: bool = True) -> DataFrame:
+    """One row per record that the indexes of the packages in column ``path`` list, with its payload if wanted.
 
     ``intact`` tells whether the payload has the digest that its header names; it
     is null for revisits, which have no payload, and where no SHA-1 is named. A record
@@ -263,8 +263,11 @@ def read_archives(packages: DataFrame) -> DataFrame:
             for path in batch["path"].to_pylist():
                 found, held = [], 0
                 for data in ZipPackage(path).records():
-                    found.append(record_row(data))
-                    held += len(found[-1].get("payload") or b"") + 100
+                    row = record_row(data)
+                    if not with_payload:
+                        row.pop("payload", None)
+                    found.append(row)
+                    held += len(row.get("payload") or b"") + 100
                     if held >= READ_BYTES:
                         yield pa.RecordBatch.from_pylist(found, _RECORDS)
                         found, held = [], 0
@@ -277,5 +280,5 @@ def read_archives(packages: DataFrame) -> DataFrame:
 def archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and read every record back."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    records = read_archives(write_archives(pages, new_version_path(spark, "archives")))
+    records = read_archives(write_archives(pages, new_version_path(spark, "archives")), with_payload=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
