@@ -27,3 +27,17 @@ def test_partitions_follow_the_number_of_lines(spark, lines, monkeypatch):
     prepared = baskets.prepare_baskets(products, spark.createDataFrame(lines + lines[:50], LINE))
     assert prepared.count() == len(lines)
     assert prepared.rdd.getNumPartitions() == -(-(len(lines) + 50) // 40)
+
+
+@pytest.mark.parametrize("approximate", [False, True])
+def test_medians_have_no_buffers_for_single_buyers(spark, lines, capsys, approximate):
+    train = spark.createDataFrame([(*row, 1, 2) for row in lines], LINE + ", aisle_id int, department_id int")
+    features = baskets.product_features(train, approximate)
+    features.explain()
+    assert "merge_" not in capsys.readouterr().out
+    for r in features.collect():
+        own = [row for row in lines if row[6] == r.product_id]
+        assert r.n_users == len({row[1] for row in own} - {None})
+        assert r.total_reordered == sum(row[8] for row in own)
+        if not approximate:
+            assert (r.median_dow, r.median_hour_of_day, r.median_cart_position) == tuple(np.median([row[i] for row in own]) for i in (3, 4, 7))
