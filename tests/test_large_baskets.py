@@ -41,3 +41,13 @@ def test_medians_have_no_buffers_for_single_buyers(spark, lines, capsys, approxi
         assert r.total_reordered == sum(row[8] for row in own)
         if not approximate:
             assert (r.median_dow, r.median_hour_of_day, r.median_cart_position) == tuple(np.median([row[i] for row in own]) for i in (3, 4, 7))
+
+
+def test_blocks_of_products_give_the_neighbours_of_all_pairs(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    rows = [(p, random.integers(0, 50, 4).astype(float).tolist(), random.integers(0, 3, 4).tolist()) for p in range(300)]
+    space = spark.createDataFrame(rows, "product_id long, vec array<double>, codes array<long>").cache()
+    every = sorted(map(tuple, baskets.nearest_products(space, 7).collect()))
+    monkeypatch.setattr(baskets, "ALL_PAIRS_PRODUCTS", 100)
+    monkeypatch.setattr(baskets, "knn_join", None)
+    assert sorted(map(tuple, baskets.nearest_products(space, 7).collect())) == every and len(every) == 2100
