@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from quarry.operators.neighbors import distance_sums_by_group, knn_join, knn_within
+from quarry.operators.neighbors import _near_pairs, distance_sums_by_group, knn_join, knn_within, pair_distances
 from quarry.operators.pivot_search import PivotIndex
 
 
@@ -89,3 +89,15 @@ def test_search_by_pivots_skips_most_blocks(spark):
     asked = index.corpus.selectExpr("*", "1.0D as _reach")
     assert len(index.numbers) == 40
     assert index.further_blocks(asked).count() < 0.1 * 40 * 2000
+
+
+@pytest.mark.parametrize("shift", [0.0, 1e6])
+def test_few_pairs_are_measured_exactly_and_no_tie_is_lost(shift):
+    random = np.random.default_rng(6)
+    vec, codes = np.round(random.uniform(0, 40, (1500, 3))) + shift, random.integers(0, 3, (1500, 2))
+    rows, cols = map(np.concatenate, zip(*_near_pairs(vec, vec, codes, codes, 2.0, 5, None)))
+    exact = pair_distances(vec, vec, codes, codes, 2.0)
+    wanted = exact <= np.sort(exact, axis=1)[:, 4:5]
+    found = np.zeros(exact.shape, bool)
+    found[rows, cols] = True
+    assert found[wanted].all() and len(rows) < 0.01 * exact.size
