@@ -51,3 +51,15 @@ def test_blocks_of_products_give_the_neighbours_of_all_pairs(spark, monkeypatch)
     monkeypatch.setattr(baskets, "ALL_PAIRS_PRODUCTS", 100)
     monkeypatch.setattr(baskets, "knn_join", None)
     assert sorted(map(tuple, baskets.nearest_products(space, 7).collect())) == every and len(every) == 2100
+
+
+def test_candidates_of_large_catalogues_are_partitioned_by_their_number(spark, lines, monkeypatch):
+    train = spark.createDataFrame(lines, LINE).dropna(subset=["user_id"])
+    near = spark.createDataFrame([(p, r, (p * 7 + r) % 30, float(r)) for p in range(30) for r in range(1, 5)], "product_id long, rank int, neighbor_id long, distance double")
+    history = baskets.user_top_products(train, 5)
+    broadcast = sorted(map(tuple, baskets.recommend(history, near, 6).collect()))
+    monkeypatch.setattr(baskets, "BROADCAST_ROW_LIMIT", 100)
+    monkeypatch.setattr(baskets, "LINES_PER_PARTITION", 50)
+    spread = baskets.recommend(history, near, 6)
+    assert spread.rdd.getNumPartitions() == -(-history.count() * 4 // 50)
+    assert sorted(map(tuple, spread.collect())) == broadcast and len(broadcast) == 59 * 6
