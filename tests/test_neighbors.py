@@ -81,6 +81,14 @@ def test_search_by_pivots_matches_brute_force_with_ties(spark, exclude):
     assert PivotIndex(df.limit(3)).nearest(df, 7).count() == 900
 
 
+def test_search_by_pivots_takes_missing_codes(spark):
+    rows = [(i, [float(i * 37 % 50), float(i % 3)], [i % 4 or None, i % 2]) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, vec array<double>, codes array<long>")
+    got = PivotIndex(df, codes_col="codes", block_rows=32, pivots=6).nearest(df, 5).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, knn_join(df, df, 5, codes_col="codes").collect()))
+    assert len(got) == 1000
+
+
 def test_search_by_pivots_skips_most_blocks(spark):
     """Points along a curve: rows within 1 of a query lie in few of the blocks."""
     t = np.random.default_rng(4).uniform(0, 1000, 2000)

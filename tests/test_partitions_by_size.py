@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from quarry.operators import neighbors, relational
+from quarry.operators import neighbors, pivot_search, relational
 
 
 @pytest.fixture
@@ -34,3 +34,19 @@ def test_groups_are_searched_in_tasks_of_bounded_size(points, monkeypatch, capsy
     assert set(dealt(plan, "leaf")) == {20} and dealt(plan, "query_id") == [40]
     assert "ENSURE_REQUIREMENTS" not in plan
     assert found.count() == 4000
+
+
+def test_blocks_are_searched_in_tasks_of_bounded_size(points, monkeypatch, capsys):
+    monkeypatch.setattr(pivot_search, "SEARCH_ROWS_PER_TASK", 80)
+    plans, write = [], pivot_search.write_version
+
+    def kept(df, table):
+        if table == "pivot_neighbours":
+            plans.append(plan_of(df, capsys))
+        return write(df, table)
+
+    monkeypatch.setattr(pivot_search, "write_version", kept)
+    assert pivot_search.PivotIndex(points, block_rows=40, pivots=6).nearest(points, 4).count() == 4000
+    few, many = (dealt(plan, "_group", "_block") for plan in plans)
+    assert few == dealt(plans[0], "_asking", "_block") and many == dealt(plans[1], "_asking", "_block")
+    assert 8 < few[0] < many[0]
