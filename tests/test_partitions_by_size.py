@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from quarry.operators import neighbors, pivot_search, relational
+from quarry.operators import neighbors, pivot_search, relational, sync
 
 
 @pytest.fixture
@@ -50,3 +50,12 @@ def test_blocks_are_searched_in_tasks_of_bounded_size(points, monkeypatch, capsy
     few, many = (dealt(plan, "_group", "_block") for plan in plans)
     assert few == dealt(plans[0], "_asking", "_block") and many == dealt(plans[1], "_asking", "_block")
     assert 8 < few[0] < many[0]
+
+
+def test_merged_tables_are_dealt_out_by_key(spark, monkeypatch, capsys):
+    monkeypatch.setattr(relational, "ROWS_PER_PARTITION", 10)
+    target = spark.createDataFrame([(i % 190, "old") for i in range(200)], "id long, name string")
+    merged = sync.synchronise(target, spark.createDataFrame([(5, "new"), (500, "new")], target.schema), ["id"])
+    assert dealt(plan_of(merged.result, capsys), "id") == [20]
+    assert sorted(map(tuple, merged.result.collect())) == sorted([(i, "old") for i in range(190) if i != 5] + [(5, "new"), (500, "new")])
+    assert tuple(merged.counts.first()) == (1, 1, 0, 0)
