@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from quarry.operators import neighbors, pivot_search, relational, sync
+from quarry.plans import baskets
 
 
 @pytest.fixture
@@ -59,3 +60,18 @@ def test_merged_tables_are_dealt_out_by_key(spark, monkeypatch, capsys):
     assert dealt(plan_of(merged.result, capsys), "id") == [20]
     assert sorted(map(tuple, merged.result.collect())) == sorted([(i, "old") for i in range(190) if i != 5] + [(5, "new"), (500, "new")])
     assert tuple(merged.counts.first()) == (1, 1, 0, 0)
+
+
+def test_evaluation_stays_on_the_partitions_by_user(spark, monkeypatch, capsys):
+    monkeypatch.setattr(baskets, "LINES_PER_PARTITION", 5)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        recs = spark.createDataFrame([(u, r, 10 * u + r) for u in range(20) for r in (1, 2, 3)], "user_id long, rank int, product_id long")
+        test = spark.createDataFrame([(u, 10 * u + r) for u in range(1, 30) for r in (1, 3, 3)] + [(None, 1)], "user_id long, product_id long")
+        quality = baskets.evaluate_recommendations(recs, baskets.lines_by_user(test, 90), 3)
+        plan = plan_of(quality, capsys)
+        assert dealt(plan, "user_id") == [18]
+        assert not re.search(r"hashpartitioning\(user_id#\d+L?, product_id", plan)
+        assert quality.first()[:] == pytest.approx((19, 2 / 3, 5 / 6))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
