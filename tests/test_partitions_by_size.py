@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import neighbors, pivot_search, relational, sync
 from quarry.plans import baskets
@@ -27,6 +28,16 @@ def dealt(plan, *keys):
     return [int(n) for n in re.findall(r"hashpartitioning\(" + "".join(rf"{k}#\d+L?, " for k in keys) + r"(\d+)\), REPARTITION_BY_NUM", plan)]
 
 
+def test_many_partitions_are_reached_in_two_steps(spark, monkeypatch, capsys):
+    monkeypatch.setattr(relational, "DIRECT_PARTITIONS", 12)
+    rows = spark.createDataFrame([(i % 40 or None, i % 7) for i in range(400)], "user long, n int")
+    for n_rows, small, steps in ((400, False, ["12", "40"]), (400, True, ["40"]), (120, False, ["12"])):
+        found = relational.partition_by_size(rows, ["user"], n_rows, 10, in_small_tasks=small)
+        assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(found, capsys))[::-1] == steps
+        assert found.columns == rows.columns and found.exceptAll(rows).count() == 0 == rows.exceptAll(found).count()
+        assert found.select("user", F.spark_partition_id()).distinct().count() == 40
+
+
 def test_groups_are_searched_in_tasks_of_bounded_size(points, monkeypatch, capsys):
     monkeypatch.setattr(neighbors, "SEARCH_ROWS_PER_TASK", 50)
     monkeypatch.setattr(relational, "ROWS_PER_PARTITION", 100)
